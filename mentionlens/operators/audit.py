@@ -25,6 +25,11 @@ class Check:
     low: float | None = None
     high: float | None = None
     expression: str | None = None
+    name: str | None = None
+
+    @property
+    def check_name(self) -> str:
+        return self.name or self.kind
 
     @property
     def column_name(self) -> str:
@@ -82,15 +87,15 @@ def audit_table(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
     if aggs:
         fused = df.agg(*aggs)
         for i, c in enumerate(row_checks):
-            parts.append(fused.select(F.lit(c.kind).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+            parts.append(fused.select(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
                                       F.col(f"_f{i}").cast("bigint").alias("failures")))
         for i, c in enumerate(value_checks):
-            parts.append(fused.select(F.lit(c.kind).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+            parts.append(fused.select(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
                                       F.col(f"_v{i}").cast("bigint").alias("failures")))
     for c in checks:
         if c.kind in ("unique", "compound_unique"):
             count, _ = _grouped_failures(df, c)
-            parts.append(count.select(F.lit(c.kind).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+            parts.append(count.select(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
                                       F.col("failures").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
@@ -118,6 +123,6 @@ def store_failures(df: DataFrame, model: str, checks: list[Check], results: Data
     failed = {(r["check_name"], r["column_name"]) for r in
               results.where(F.col("status") == "fail").select("check_name", "column_name").collect()}
     for c in checks:
-        if (c.kind, c.column_name) in failed:
-            name = f"{model}__{c.kind}__{c.column_name.replace(',', '_')}"
+        if (c.check_name, c.column_name) in failed:
+            name = f"{model}__{c.check_name}__{c.column_name.replace(',', '_')}"
             failing_rows(df, c).write.mode("overwrite").parquet(f"{folder}/{name}")
