@@ -240,7 +240,8 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     if version is None:
         return replace_table(batch, table, partition_by=[partition_col])
     current = read_stored(spark, table)
-    batch = batch.select(*current.columns)
+    # The batch feeds both the touched-partition probe and the merge.
+    batch = batch.select(*current.columns).persist()
     batch_keys = batch.select(*keys).distinct()
     cond = None
     for k in keys:
@@ -251,6 +252,7 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     # One value per date partition: metadata-sized, used to prune the scan.
     touched_values = [r[0] for r in touched.collect()]
     if not touched_values:
+        batch.unpersist()
         return WriteReport(table, 0)
     present = [v for v in touched_values if v is not None]
     in_touched = F.col(partition_col).isin(present) if present else F.lit(False)
@@ -277,6 +279,7 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
             name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
             _delete(spark, f"{version}/{partition_col}={name}")
     _delete(spark, staging)
+    batch.unpersist()
     return WriteReport(table, int(obs.get.get("rows", 0)))
 
 
