@@ -74,8 +74,12 @@ def flag_daily_anomalies(daily: DataFrame, z: float = 2.0) -> DataFrame:
     w = Window.partitionBy("brand")
     m = (F.sum(F.col("avg_sentiment").cast(DEC)).over(w).cast("double")
          / F.count("avg_sentiment").over(w).cast("double"))
-    sd = F.stddev_samp("avg_sentiment").over(w)
-    out = daily.withColumn("_m", m).withColumn("_s", sd)
+    # Two passes for the spread: squared deviations from the exact mean,
+    # summed in decimal, so the z-score does not depend on summation order.
+    dev2 = ((F.col("avg_sentiment") - F.col("_m")) * (F.col("avg_sentiment") - F.col("_m"))).cast(DEC)
+    var = F.try_divide(F.sum(dev2).over(w).cast("double"),
+                       (F.count("avg_sentiment").over(w) - 1).cast("double"))
+    out = daily.withColumn("_m", m).withColumn("_s", F.sqrt(var))
     zval = F.when((F.col("_s") == 0) | F.col("_s").isNull(), F.lit(None).cast("double")).otherwise(
         (F.col("avg_sentiment") - F.col("_m")) / F.col("_s"))
     out = out.withColumn("_z", zval)
