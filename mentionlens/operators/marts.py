@@ -140,16 +140,21 @@ def brand_metrics(fact: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def _sov_columns() -> list:
+    # The metrics table has one row per brand, so windows over it are small.
+    everything = Window.partitionBy()
+    parent = Window.partitionBy("parent_company")
+    return [
+        round_half_away(ratio(F.col("total_mentions") * 100.0, F.sum("total_mentions").over(everything)),
+                        2).alias("share_of_voice_pct"),
+        round_half_away(ratio(F.col("total_mentions") * 100.0, F.sum("total_mentions").over(parent)),
+                        2).alias("share_within_parent"),
+    ]
+
+
 def share_of_voice(metrics: DataFrame) -> DataFrame:
     """Each row's percent of all mentions and of its parent company's mentions."""
-    total = metrics.agg(F.sum("total_mentions").alias("_all"))
-    parent = metrics.groupBy("parent_company").agg(F.sum("total_mentions").alias("_parent"))
-    out = null_safe_join(attach_scalars(metrics, total), parent, ["parent_company"], "left")
-    return out.select(
-        *BRAND_KEYS, "total_mentions",
-        round_half_away(ratio(F.col("total_mentions") * 100.0, "_all"), 2).alias("share_of_voice_pct"),
-        round_half_away(ratio(F.col("total_mentions") * 100.0, "_parent"), 2).alias("share_within_parent"),
-    )
+    return metrics.select(*BRAND_KEYS, "total_mentions", *_sov_columns())
 
 
 def _percent_rank(col: str) -> "F.Column":
@@ -161,58 +166,49 @@ def _percent_rank(col: str) -> "F.Column":
 def rank_brands(metrics: DataFrame) -> DataFrame:
     """Ascending percent ranks (NULLs last) across brands and descending dense
     ranks within the category."""
-    wc_s = Window.partitionBy("brand_category").orderBy(F.col("avg_sentiment").desc_nulls_last())
-    wc_v = Window.partitionBy("brand_category").orderBy(F.col("total_mentions").desc_nulls_last())
-    return metrics.select(
-        *BRAND_KEYS,
-        _percent_rank("avg_sentiment").alias("sentiment_percentile"),
-        _percent_rank("total_mentions").alias("volume_percentile"),
-        _percent_rank("avg_reddit_engagement").alias("engagement_percentile"),
-        F.dense_rank().over(wc_s).cast("bigint").alias("sentiment_rank_in_category"),
-        F.dense_rank().over(wc_v).cast("bigint").alias("volume_rank_in_category"),
-    )
+    return metrics.select(*BRAND_KEYS, *_rank_columns())
 
 
-def brand_scores(metrics: DataFrame) -> DataFrame:
-    """Net sentiment, engagement rate and momentum; zero divisors give NULL."""
+def _score_columns() -> list:
     n = F.col("total_mentions").cast("double")
     net = F.try_divide(F.col("positive_mentions") * 100.0, n) - F.try_divide(F.col("negative_mentions") * 100.0, n)
     rate = ratio("avg_reddit_engagement", "reddit_mentions")
     momentum = F.try_divide((F.col("mentions_last_7d") * 4.0 - F.col("mentions_last_30d")) * 100.0,
                             F.col("mentions_last_30d").cast("double"))
-    return metrics.select(
-        *BRAND_KEYS,
-        round_half_away(net, 2).alias("net_sentiment_score"),
-        round_half_away(rate, 2).alias("engagement_rate"),
-        round_half_away(momentum, 2).alias("momentum_pct"),
-    )
+    return [round_half_away(net, 2).alias("net_sentiment_score"),
+            round_half_away(rate, 2).alias("engagement_rate"),
+            round_half_away(momentum, 2).alias("momentum_pct")]
 
 
-def peer_benchmarks(metrics: DataFrame, sov: DataFrame, band: float = 0.1) -> DataFrame:
-    """Unweighted category and parent benchmarks, and sentiment against the category."""
-    df = null_safe_join(metrics, sov.select(*BRAND_KEYS, "share_of_voice_pct"), BRAND_KEYS, "left")
-    cat = df.groupBy("brand_category").agg(
-        exact_mean("avg_sentiment").alias("_cat_sent"),
-        exact_mean("total_mentions").alias("_cat_ment"),
-        exact_mean("share_of_voice_pct").alias("_cat_sov"),
-    )
-    par = df.groupBy("parent_company").agg(
-        F.sum("total_mentions").cast("bigint").alias("parent_total_mentions"),
-        exact_mean("avg_sentiment").alias("_par_sent"),
-    )
-    out = null_safe_join(null_safe_join(df, cat, ["brand_category"], "left"), par, ["parent_company"], "left")
-    vs = (F.when(F.col("avg_sentiment") > F.col("_cat_sent") + band, "OUTPERFORMING")
-          .when(F.col("avg_sentiment") < F.col("_cat_sent") - band, "UNDERPERFORMING")
+def brand_scores(metrics: DataFrame) -> DataFrame:
+    """Net sentiment, engagement rate and momentum; zero divisors give NULL."""
+    return metrics.select(*BRAND_KEYS, *_score_columns())
+
+
+def _window_mean(col: str, w) -> "F.Column":
+    return F.sum(F.col(col).cast(DEC)).over(w).cast("double") / F.count(col).over(w).cast("double")
+
+
+def _peer_columns(band: float = 0.1) -> list:
+    cat = Window.partitionBy("brand_category")
+    par = Window.partitionBy("parent_company")
+    cat_sent = _window_mean("avg_sentiment", cat)
+    vs = (F.when(F.col("avg_sentiment") > cat_sent + band, "OUTPERFORMING")
+          .when(F.col("avg_sentiment") < cat_sent - band, "UNDERPERFORMING")
           .otherwise("AT_PAR"))
-    return out.select(
-        *BRAND_KEYS,
-        round_half_away("_cat_sent", 3).alias("category_avg_sentiment"),
-        round_half_away("_cat_ment", 0).alias("category_avg_mentions"),
-        round_half_away("_cat_sov", 2).alias("category_avg_sov"),
-        "parent_total_mentions",
-        round_half_away("_par_sent", 3).alias("parent_avg_sentiment"),
+    return [
+        round_half_away(cat_sent, 3).alias("category_avg_sentiment"),
+        round_half_away(_window_mean("total_mentions", cat), 0).alias("category_avg_mentions"),
+        round_half_away(_window_mean("share_of_voice_pct", cat), 2).alias("category_avg_sov"),
+        F.sum("total_mentions").over(par).cast("bigint").alias("parent_total_mentions"),
+        round_half_away(_window_mean("avg_sentiment", par), 3).alias("parent_avg_sentiment"),
         vs.alias("sentiment_vs_category"),
-    )
+    ]
+
+
+def peer_benchmarks(metrics: DataFrame, band: float = 0.1) -> DataFrame:
+    """Unweighted category and parent benchmarks, and sentiment against the category."""
+    return metrics.select("*", *_sov_columns()).select(*BRAND_KEYS, *_peer_columns(band))
 
 
 def position_label(sent_pct, vol_pct, high: float = 0.75, low: float = 0.25) -> "F.Column":
@@ -235,19 +231,29 @@ def competitive_position(ranks: DataFrame, sov: DataFrame) -> DataFrame:
     ).orderBy(F.col("share_of_voice_pct").desc_nulls_last(), *BRAND_KEYS)
 
 
+def _rank_columns() -> list:
+    wc_s = Window.partitionBy("brand_category").orderBy(F.col("avg_sentiment").desc_nulls_last())
+    wc_v = Window.partitionBy("brand_category").orderBy(F.col("total_mentions").desc_nulls_last())
+    return [
+        _percent_rank("avg_sentiment").alias("sentiment_percentile"),
+        _percent_rank("total_mentions").alias("volume_percentile"),
+        _percent_rank("avg_reddit_engagement").alias("engagement_percentile"),
+        F.dense_rank().over(wc_s).cast("bigint").alias("sentiment_rank_in_category"),
+        F.dense_rank().over(wc_v).cast("bigint").alias("volume_rank_in_category"),
+    ]
+
+
 def competitive_analysis(fact: DataFrame, as_of: datetime) -> DataFrame:
     """The competitive mart: metrics, share of voice, ranks, scores, peer
-    benchmarks and position per brand, by share of voice descending."""
-    metrics = brand_metrics(fact, as_of).cache()
-    sov = share_of_voice(metrics)
-    ranks = rank_brands(metrics)
-    scores = brand_scores(metrics)
-    peers = peer_benchmarks(metrics, sov)
-    out = metrics
-    for part in (sov.drop("total_mentions"), ranks, scores, peers):
-        out = null_safe_join(out, part, BRAND_KEYS, "left")
-    out = out.withColumn("competitive_position",
-                         position_label("sentiment_percentile", "volume_percentile"))
+    benchmarks and position per brand, by share of voice descending.
+
+    After the one aggregation over events, everything works on the
+    brand-sized table with windows in one chain, without joins.
+    """
+    out = brand_metrics(fact, as_of).select("*", *_sov_columns())
+    out = out.select("*", *_rank_columns(), *_score_columns())
+    out = out.select("*", *_peer_columns())
+    out = out.withColumn("competitive_position", position_label("sentiment_percentile", "volume_percentile"))
     return out.orderBy(F.col("share_of_voice_pct").desc_nulls_last(), *BRAND_KEYS)
 
 

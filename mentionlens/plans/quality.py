@@ -98,8 +98,7 @@ def run_weekly_quality_report(spark: SparkSession, data_dir: str, as_of: datetim
     prepare(spark)
     fact = event_fact(spark, data_dir, as_of).cache()
     daily = mt.daily_sentiment_mart(fact)
-    metrics = mt.brand_metrics(fact, as_of).cache()
-    competitive = mt.competitive_position(mt.rank_brands(metrics), mt.share_of_voice(metrics))
+    competitive = mt.competitive_analysis(fact, as_of)
     topics = mt.trending_topics(mt.topic_metrics(mt.tag_topics(fact, as_of), as_of))
     return pf.warehouse_report(fact, daily, competitive, topics)
 

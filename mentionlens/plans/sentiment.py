@@ -145,19 +145,17 @@ def run_brand_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def run_peer_benchmarks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Category and parent benchmarks per brand."""
     prepare(spark)
-    metrics = brand_metrics(spark, data_dir, as_of).cache()
-    return mt.peer_benchmarks(metrics, mt.share_of_voice(metrics))
+    return mt.peer_benchmarks(brand_metrics(spark, data_dir, as_of))
 
 
 def run_competitive_position(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Sentiment-by-volume quadrant per brand; the competitive mart is stored."""
     prepare(spark)
-    metrics = brand_metrics(spark, data_dir, as_of).cache()
-    sov = mt.share_of_voice(metrics)
-    stored = store(mt.competitive_analysis(event_fact(spark, data_dir, as_of), as_of), spark,
-                   "mart_brand_competitive_analysis")
-    del stored  # the stored mart is the durable artefact; the answer is computed below
-    return mt.competitive_position(mt.rank_brands(metrics), sov)
+    mart = store(mt.competitive_analysis(event_fact(spark, data_dir, as_of), as_of), spark,
+                 "mart_brand_competitive_analysis")
+    return mart.select(*mt.BRAND_KEYS, "share_of_voice_pct", "sentiment_percentile", "volume_percentile",
+                       "competitive_position").orderBy(F.col("share_of_voice_pct").desc_nulls_last(),
+                                                      *mt.BRAND_KEYS)
 
 
 def run_competitive_analysis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
