@@ -23,20 +23,22 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each named string column by its NFC form (NULL stays NULL)."""
+    """Replace each named string column by its NFC form (NULL stays NULL).
+
+    The distinct combinations of the named columns are normalised in one
+    pandas UDF pass and joined back once (NULL-safe), so the table is
+    scanned for labels once whatever the number of columns.
+    """
     if not columns:
         return df
-    values = None
-    for c in columns:
-        part = df.select(F.col(c).alias("_raw")).where(F.col("_raw").isNotNull())
-        values = part if values is None else values.unionByName(part)
-    mapping = values.distinct().select("_raw", _nfc(F.col("_raw")).alias("_nfc"))
-    out = df
+    raw = [f"_raw{i}" for i in range(len(columns))]
+    combos = df.select(*[F.col(c).alias(r) for c, r in zip(columns, raw)]).distinct()
+    mapping = combos.select(*raw, *[_nfc(F.col(r)).alias(f"_nfc{i}") for i, r in enumerate(raw)])
+    cond = None
+    for c, r in zip(columns, raw):
+        k = df[c].eqNullSafe(mapping[r])
+        cond = k if cond is None else cond & k
+    out = df.join(mapping, cond, "left")
     for i, c in enumerate(columns):
-        m = mapping.select(F.col("_raw").alias(f"_raw{i}"), F.col("_nfc").alias(f"_nfc{i}"))
-        out = (
-            out.join(m, out[c] == m[f"_raw{i}"], "left")
-            .withColumn(c, F.col(f"_nfc{i}"))
-            .drop(f"_raw{i}", f"_nfc{i}")
-        )
+        out = out.withColumn(c, F.col(f"_nfc{i}"))
     return out.select(*df.columns)

@@ -51,8 +51,11 @@ def stage_posts(posts: DataFrame, as_of: datetime, per_brand: bool = False) -> D
     one per brand instead).  Because a group's first row is valid exactly when
     the group holds a valid row, invalid rows are dropped before the shuffle.
     """
-    df = nfc_columns(posts, ["brand"]).withColumn("brand", brand_label("brand"))
-    df = flag_post_quality(df, as_of).where(F.col("quality_flag") == "VALID")
+    s = F.col("sentiment_score")
+    # The VALID rule as plain predicates, so they reach the Parquet scan.
+    valid = (F.col("post_id").isNotNull() & F.col("brand").isNotNull() & s.isNotNull()
+             & (s >= -1) & (s <= 1) & (F.col("created_at").isNull() | (F.col("created_at") <= F.lit(as_of))))
+    df = nfc_columns(posts.where(valid), ["brand"]).withColumn("brand", brand_label("brand"))
     keys = ["post_id", "author", "created_at"] + (["brand"] if per_brand else [])
     df = keep_first(df, keys, [
         F.col("ingested_at").desc(), F.col("brand").asc(),
