@@ -52,10 +52,13 @@ def stage_posts(posts: DataFrame, as_of: datetime, per_brand: bool = False) -> D
     the group holds a valid row, invalid rows are dropped before the shuffle.
     """
     s = F.col("sentiment_score")
-    # The VALID rule as plain predicates, so they reach the Parquet scan.
+    # The VALID rule restated as plain predicates: implied by the flag, but
+    # unlike the flag's CASE expression they reach the Parquet scan.
     valid = (F.col("post_id").isNotNull() & F.col("brand").isNotNull() & s.isNotNull()
              & (s >= -1) & (s <= 1) & (F.col("created_at").isNull() | (F.col("created_at") <= F.lit(as_of))))
-    df = nfc_columns(posts.where(valid), ["brand"]).withColumn("brand", brand_label("brand"))
+    flagged = flag_post_quality(posts, as_of)
+    df = flagged.where(valid & (F.col("quality_flag") == "VALID")).drop("quality_flag")
+    df = nfc_columns(df, ["brand"]).withColumn("brand", brand_label("brand"))
     keys = ["post_id", "author", "created_at"] + (["brand"] if per_brand else [])
     df = keep_first(df, keys, [
         F.col("ingested_at").desc(), F.col("brand").asc(),

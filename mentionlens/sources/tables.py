@@ -96,6 +96,22 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def listed_partitions(spark: SparkSession, folder: str, col: str) -> list:
+    """Values of a date partition column found in a folder listing (no scan)."""
+    from datetime import date
+
+    fs, p, _ = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{col}="):
+            v = name.split("=", 1)[1]
+            out.append(None if v == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(v))
+    return out
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
@@ -266,8 +282,8 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     (merged.observe(obs, F.count(F.lit(1)).alias("rows"))
      .hint("rebalance", partition_col)
      .write.partitionBy(partition_col).parquet(staging))
-    staged = spark.read.parquet(staging)
-    staged_values = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    staged = spark.read.schema(merged.schema).parquet(staging)
+    staged_values = set(listed_partitions(spark, staging, partition_col))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -317,6 +333,47 @@ def compare_to_contract(schema: T.StructType, contract: T.StructType) -> dict:
     return {"missing": missing, "retyped": retyped, "extra": extra}
 
 
+def schema_expectations(schema: T.StructType, exists: dict[str, int | None] | None = None,
+                        types: dict[str, list[str]] | None = None, count_between: tuple | None = None,
+                        count_equal_to: T.StructType | None = None, contains: list[str] | None = None,
+                        excludes: list[str] | None = None, match_set: list[str] | None = None,
+                        match_ordered: list[str] | None = None) -> list[str]:
+    """Schema-level expectations of a table, as contract clauses.
+
+    Column exists (optionally at a 1-based position); has one of the listed
+    types; column count within bounds or equal to another schema's; names
+    contain, exclude or equal a set; names match an ordered list.  Names
+    compare case-insensitively.  Returns the failed clauses (empty: all hold).
+    """
+    names = [f.name.lower() for f in schema.fields]
+    by_name = {f.name.lower(): f for f in schema.fields}
+    failed = []
+    for col, pos in (exists or {}).items():
+        if col.lower() not in by_name:
+            failed.append(f"column {col} is missing")
+        elif pos is not None and names.index(col.lower()) + 1 != pos:
+            failed.append(f"column {col} is not at position {pos}")
+    for col, allowed in (types or {}).items():
+        f = by_name.get(col.lower())
+        if f is None or f.dataType.simpleString() not in [a.lower() for a in allowed]:
+            failed.append(f"column {col} is not of type {allowed}")
+    if count_between is not None:
+        lo, hi = count_between
+        if (lo is not None and len(names) < lo) or (hi is not None and len(names) > hi):
+            failed.append(f"column count {len(names)} outside {count_between}")
+    if count_equal_to is not None and len(names) != len(count_equal_to.fields):
+        failed.append(f"column count {len(names)} differs from {len(count_equal_to.fields)}")
+    if contains is not None and not {c.lower() for c in contains} <= set(names):
+        failed.append(f"columns do not contain {contains}")
+    if excludes is not None and {c.lower() for c in excludes} & set(names):
+        failed.append(f"columns include one of {excludes}")
+    if match_set is not None and {c.lower() for c in match_set} != set(names):
+        failed.append(f"columns do not match the set {match_set}")
+    if match_ordered is not None and [c.lower() for c in match_ordered] != names:
+        failed.append(f"columns do not match the ordered list {match_ordered}")
+    return failed
+
+
 def append_with_contract(table: str, batch: DataFrame, contract: T.StructType,
                          on_change: str = "fail") -> tuple[WriteReport, T.StructType]:
     """Append a batch under a schema contract and return the widened contract.

@@ -41,3 +41,13 @@ def test_contract_rejects_drift_under_fail(spark):
     assert [f.name for f in widened.fields] == ["k", "extra"]
     rows = sorted((r["k"], r["extra"]) for r in tb.read_stored(spark, table).collect())
     assert rows == [(1, None), (2, "x")]
+
+
+def test_schema_expectations_clauses(spark):
+    schema = spark.createDataFrame([(1, "a")], "Id int, name string").schema
+    assert tb.schema_expectations(schema, exists={"id": 1, "NAME": 2}, types={"id": ["int", "bigint"]},
+                                  count_between=(1, 3), contains=["id"], excludes=["other"],
+                                  match_set=["name", "id"], match_ordered=["id", "name"]) == []
+    failed = tb.schema_expectations(schema, exists={"name": 1, "zip": None}, count_between=(3, None),
+                                    match_ordered=["name", "id"])
+    assert len(failed) == 4
