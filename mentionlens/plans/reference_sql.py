@@ -7,6 +7,7 @@ Statements over the event fact embed the fact's own statement.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -18,14 +19,10 @@ def _read(name: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The named statement with its building blocks filled in."""
+    """The named statement with every ``{other}`` building block filled in."""
     text = _read(name)
-    if "{event_fact}" in text:
-        text = text.replace("{event_fact}", statement("event_fact"))
-    if "{staged_posts}" in text:
-        text = text.replace("{staged_posts}", _read("staged_posts"))
-    if "{staged_articles}" in text:
-        text = text.replace("{staged_articles}", _read("staged_articles"))
+    for other in re.findall(r"\{([a-z_]+)\}", text):
+        text = text.replace("{" + other + "}", statement(other))
     return text
 
 
@@ -41,6 +38,21 @@ STATEMENTS = {
     "coverage_snapshot": "coverage_snapshot",
     "duplicate_keys": "duplicate_post_keys",
     "check_membership": "order_line_checks",
+    "category_breakdown": "category_breakdown",
+    "hourly_pattern": "hourly_pattern",
+    "source_breakdown": "source_breakdown",
+    "sentiment_trend": "sentiment_trend",
+    "score_histogram": "score_histogram",
+    "brand_history_summary": "brand_history_summary",
+    "weekly_summary": "weekly_summary",
+    "top_products_by_revenue": "top_products_by_revenue",
+    "sales_by_country": "sales_by_country",
+    "check_unique": "repeated_order_lines",
+    "check_like": "off_section_urls",
+    "check_between": "out_of_range_scores",
+    "check_length": "body_length_outliers",
+    "skip_ingested_posts": "uningested_payloads",
+    "check_expression": "negative_line_values",
 }
 
 
