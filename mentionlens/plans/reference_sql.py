@@ -53,6 +53,23 @@ STATEMENTS = {
     "check_length": "body_length_outliers",
     "skip_ingested_posts": "uningested_payloads",
     "check_expression": "negative_line_values",
+    "share_of_voice": "share_of_voice",
+    "brand_scores": "brand_scores",
+    "rank_brands": "rank_brands",
+    "trending_topics": "trending_topics",
+    "publication_summary": "publication_summary",
+    "check_casing": "casing_variants",
+    "check_column_pair": "price_above_list",
+    "check_regex": "recall_titles",
+    "check_nullness": "missing_article_ids",
+    "check_distinct_within_row": "title_equals_body",
+    "check_row_count": "segment_sizes",
+    "check_domain": "unknown_territories",
+    "check_quantile": "median_upvotes",
+    "check_group_outliers": "product_quantity_outliers",
+    "check_time_gaps": "missing_sale_days",
+    "check_freshness": "publication_freshness",
+    "unknown_brand_labels": "brand_label_drift",
 }
 
 
