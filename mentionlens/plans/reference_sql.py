@@ -70,6 +70,16 @@ STATEMENTS = {
     "check_time_gaps": "missing_sale_days",
     "check_freshness": "publication_freshness",
     "unknown_brand_labels": "brand_label_drift",
+    "filter_events": "filtered_events",
+    "brand_directory": "brand_directory",
+    "invalid_events": "invalid_events",
+    "build_brand_dimension": "brand_dimension",
+    "time_spine": "time_spine",
+    "label_relative_periods": "relative_periods",
+    "anomaly_report": "anomaly_report",
+    "lagged_daily_change": "lagged_daily_change",
+    "peer_benchmarks": "peer_benchmarks",
+    "week_over_week": "week_over_week",
 }
 
 
