@@ -67,13 +67,32 @@ def check_unique(df: DataFrame, cols: list[str], ignore_row_if: str = "all_value
             .where(F.col(count_col) > 1))
 
 
-def check_monotonic(df: DataFrame, col: str, group_by: list[str], step=1, increasing: bool = True,
-                    strict: bool = True) -> DataFrame:
+def check_monotonic(df: DataFrame, col: str, group_by: list[str] | None = None, step=1,
+                    increasing: bool = True, strict: bool = True, buckets: int = 1024) -> DataFrame:
     """Rows that do not move from the previous row of their group by the
-    required step (or, without a step, in the required direction)."""
-    w = Window.partitionBy(*group_by).orderBy(F.col(col))
-    prev = F.lag(col, 1).over(w)
-    out = df.withColumn("previous_value", prev).where(F.col("previous_value").isNotNull())
+    required step (or, without a step, in the required direction).
+
+    Without groups the table is cut into ``buckets`` ranges of the order
+    column: rows are compared inside their range, and each range's first row
+    with the last value of the previous non-empty range (a table of range
+    edges, one row per range), so no single task holds the whole table.
+    """
+    if group_by:
+        w = Window.partitionBy(*group_by).orderBy(F.col(col))
+        out = df.withColumn("previous_value", F.lag(col, 1).over(w))
+    else:
+        bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(float(buckets)), F.lit(1e-300))
+        banded = attach_scalars(df, bounds).withColumn(
+            "_band", F.least(F.floor((F.col(col) - F.col("_lo")) / width), F.lit(buckets - 1))).drop("_lo", "_hi")
+        wb = Window.partitionBy("_band").orderBy(F.col(col))
+        inner = banded.withColumn("_prev", F.lag(col, 1).over(wb))
+        edges = banded.groupBy("_band").agg(F.max(col).alias("_band_max"))
+        edges = edges.withColumn("_edge_prev", F.lag("_band_max", 1).over(Window.orderBy("_band")))
+        out = (inner.join(F.broadcast(edges.select("_band", "_edge_prev")), "_band", "left")
+               .withColumn("previous_value", F.coalesce(F.col("_prev"), F.col("_edge_prev")))
+               .drop("_band", "_prev", "_edge_prev"))
+    out = out.where(F.col("previous_value").isNotNull())
     diff = F.col(col) - F.col("previous_value")
     if not increasing:
         diff = -diff
@@ -287,13 +306,25 @@ def check_row_count(df: DataFrame, low=None, high=None, group_by=None, strict: b
 
 
 def reconcile_counts(left: DataFrame, right: DataFrame, left_expr: Column, right_expr: Column,
-                     tolerance_pct: float | None = None, tolerance: float | None = None) -> DataFrame:
-    """Compare one aggregate across two tables: left_value, right_value,
-    difference and passed.  A missing side counts as 0; a relative tolerance
-    is a fraction of the left value."""
-    lv = left.agg(F.coalesce(left_expr, F.lit(0)).cast("bigint").alias("left_value"))
-    rv = right.agg(F.coalesce(right_expr, F.lit(0)).cast("bigint").alias("right_value"))
-    out = lv.crossJoin(rv).withColumn("difference", F.col("left_value") - F.col("right_value"))
+                     tolerance_pct: float | None = None, tolerance: float | None = None,
+                     group_by: list[str] | None = None, factor: float = 1.0) -> DataFrame:
+    """Compare one aggregate across two tables, overall or per group:
+    left_value, right_value (times ``factor``), difference and passed.  A
+    side missing for a group counts as 0 and NULL group keys never match; a
+    relative tolerance is a fraction of the left value."""
+    keys = group_by or []
+    lv = left.groupBy(*keys).agg(F.coalesce(left_expr, F.lit(0)).alias("left_value"))
+    rv = right.groupBy(*keys).agg((F.coalesce(right_expr, F.lit(0)) * F.lit(factor)).alias("right_value"))
+    if keys:
+        out = lv.join(rv, keys, "full_outer")
+        out = out.select(*keys, F.coalesce("left_value", F.lit(0)).alias("left_value"),
+                         F.coalesce("right_value", F.lit(0)).alias("right_value"))
+    else:
+        out = lv.crossJoin(rv)
+    if factor == 1.0:
+        out = out.withColumn("left_value", F.col("left_value").cast("bigint")).withColumn(
+            "right_value", F.col("right_value").cast("bigint"))
+    out = out.withColumn("difference", F.col("left_value") - F.col("right_value"))
     d = F.abs(F.col("difference"))
     if tolerance_pct is not None:
         ok = d <= F.col("left_value") * tolerance_pct

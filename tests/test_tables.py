@@ -51,3 +51,31 @@ def test_schema_expectations_clauses(spark):
     failed = tb.schema_expectations(schema, exists={"name": 1, "zip": None}, count_between=(3, None),
                                     match_ordered=["name", "id"])
     assert len(failed) == 4
+
+
+def test_ungrouped_monotonic_matches_a_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from mentionlens.operators.checks import check_monotonic
+
+    # Made-up sequence with a gap, a repeat and a drop-free tail.
+    values = list(range(1, 200)) + [205, 205, 206, 300]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = sorted((r["v"], r["previous_value"]) for r in check_monotonic(df, "v", None, 1, buckets=7).collect())
+    w = Window.orderBy("v")
+    want = (df.withColumn("previous_value", F.lag("v").over(w))
+            .where(F.col("previous_value").isNotNull() & ((F.col("v") - F.col("previous_value")) != 1)))
+    assert got == sorted((r["v"], r["previous_value"]) for r in want.collect())
+
+
+def test_grouped_reconcile_counts_missing_sides_as_zero(spark):
+    from pyspark.sql import functions as F
+
+    from mentionlens.operators.checks import reconcile_counts
+
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, k int")
+    right = spark.createDataFrame([("a", 1), ("c", 9)], "g string, k int")
+    rows = {r["g"]: (r["left_value"], r["right_value"], r["passed"]) for r in
+            reconcile_counts(left, right, F.count_distinct("k"), F.count_distinct("k"), group_by=["g"]).collect()}
+    assert rows == {"a": (2, 1, False), "b": (1, 0, False), "c": (0, 1, False)}
