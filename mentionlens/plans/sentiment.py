@@ -1,8 +1,8 @@
 """Brand-sentiment jobs over landed ``forum_posts`` and ``news_articles``.
 
 Staging -> unified content -> event fact -> dimensions and marts.  ``as_of``
-replaces every clock read; the default is the moment the landed
-history (the Monday after the last weekly ingestion).
+replaces every clock read; the default is the Monday after the last weekly
+ingestion of the landed history.
 """
 
 from __future__ import annotations
