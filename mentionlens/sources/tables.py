@@ -242,7 +242,7 @@ def upsert_by_key(target: DataFrame | None, batch: DataFrame, keys: list[str]) -
 
 
 def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str],
-                      partition_col: str) -> WriteReport:
+                      partition_col: str, keys_fix_partition: bool = False) -> WriteReport:
     """Upsert into a date-partitioned stored table, rewriting only touched partitions.
 
     Touched partitions are those the batch's rows fall in plus those holding a
@@ -251,6 +251,10 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     it reads, and then swapped in with dynamic partition overwrite.  A touched
     partition left empty is removed.  Re-running with the same batch gives the
     same table.  One writer at a time is assumed; the swap is per partition.
+
+    ``keys_fix_partition`` states that a key determines its partition (an
+    event id embeds its publication time), so replaced rows can only sit in
+    the batch's own partitions and the stored table's keys need not be probed.
     """
     version = current_version(spark, table)
     if version is None:
@@ -263,8 +267,10 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     for k in keys:
         c = current[k].eqNullSafe(batch_keys[k])
         cond = c if cond is None else cond & c
-    moved_from = current.join(batch_keys, cond, "left_semi").select(partition_col)
-    touched = batch.select(partition_col).unionByName(moved_from).distinct()
+    touched = batch.select(partition_col)
+    if not keys_fix_partition:
+        touched = touched.unionByName(current.join(batch_keys, cond, "left_semi").select(partition_col))
+    touched = touched.distinct()
     # One value per date partition: metadata-sized, used to prune the scan.
     touched_values = [r[0] for r in touched.collect()]
     if not touched_values:
