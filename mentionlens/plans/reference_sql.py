@@ -80,6 +80,10 @@ STATEMENTS = {
     "lagged_daily_change": "lagged_daily_change",
     "peer_benchmarks": "peer_benchmarks",
     "week_over_week": "week_over_week",
+    "build_unified_content": "unified_content",
+    "top_posts_per_brand": "top_posts_per_brand",
+    "tag_topics": "tagged_topics",
+    "enrich_events": "enriched_events",
 }
 
 
