@@ -84,6 +84,16 @@ STATEMENTS = {
     "top_posts_per_brand": "top_posts_per_brand",
     "tag_topics": "tagged_topics",
     "enrich_events": "enriched_events",
+    "check_statistic": "brand_mean_bounds",
+    "check_cardinality": "brand_spellings",
+    "check_most_common": "top_subreddit",
+    "missing_brands_in_daily": "brands_missing_from_daily",
+    "brand_trajectory": "brand_trajectory",
+    "hot_topics": "hot_topics",
+    "top_content": "top_content",
+    "sample_comments": "sample_comments",
+    "brand_comparison": "brand_comparison",
+    "select_recent_brand_content": "recent_brand_content",
 }
 
 
