@@ -22,13 +22,21 @@ def day_range(spark: SparkSession, start: date, end: date) -> DataFrame:
 
 
 def time_spine(spark: SparkSession, start: date | None = None, end: date | None = None,
-               periods: int | None = None, as_of: datetime | None = None) -> DataFrame:
-    """Day spine: [start, end), or the last ``periods`` days before as_of's
-    date up to tomorrow (excluded)."""
+               periods: int | None = None, as_of: datetime | None = None, part: str = "day") -> DataFrame:
+    """Spine of days, weeks (Monday starts) or months: [start, end), or the
+    last ``periods`` periods before as_of's date up to tomorrow (excluded)."""
     if periods is not None:
         today = as_of.date() if isinstance(as_of, datetime) else as_of
-        return day_range(spark, today - timedelta(days=periods), today + timedelta(days=1))
-    return day_range(spark, start, end)
+        span = {"day": timedelta(days=periods), "week": timedelta(weeks=periods)}.get(part)
+        start = today - span if span is not None else date(
+            today.year + (today.month - 1 - periods) // 12, (today.month - 1 - periods) % 12 + 1, 1)
+        end = today + timedelta(days=1)
+    days = day_range(spark, start, end)
+    if part == "day":
+        return days
+    trunc = F.date_trunc(part, F.col("date_day").cast("timestamp_ntz")).cast("date")
+    # Periods that start inside the range.
+    return days.where(F.col("date_day") == trunc).select(F.col("date_day").alias(f"date_{part}"))
 
 
 def sunday_on_or_before(d) -> "F.Column":

@@ -349,39 +349,80 @@ def exact_mean_of(c: str) -> Column:
 
 
 def check_moving_outliers(df: DataFrame, value: str, ts: str, group_by: list[str], as_of: datetime,
-                          trend: int = 7, test: int = 14, sigma: float = 3.0) -> DataFrame:
-    """Daily totals per group; ln (0 and NULL as 0) and the change from the
-    previous day present; scored against the previous ``trend`` rows; test
-    days in the last ``test`` days before as_of outside +-sigma are returned."""
-    day = F.to_date(F.col(ts)).alias("metric_day")
-    daily = df.groupBy(*group_by, day).agg(F.sum(value).alias("metric_value"))
+                          trend: int = 7, test: int = 14, sigma: float = 3.0, period: str = "day",
+                          lookback: int = 1, diffs: bool = True, logs: bool = True,
+                          lower_sigma: float | None = None) -> DataFrame:
+    """Period totals per group; optionally ``ln`` (0 and NULL as 0) and the
+    change from ``lookback`` rows earlier; scored against the previous
+    ``trend`` rows (the current one excluded).  Periods among the last
+    ``test`` complete periods before as_of whose score lies outside
+    [-lower_sigma, sigma] are returned (NULL scores pass)."""
+    if period == "day":
+        unit = F.to_date(F.col(ts))
+    else:
+        unit = F.date_trunc(period, F.col(ts).cast("timestamp_ntz")).cast("date")
+    daily = df.groupBy(*group_by, unit.alias("metric_day")).agg(F.sum(value).alias("metric_value"))
 
     def metric(x):
+        if not logs:
+            return F.coalesce(x.cast("double"), F.lit(0.0))
         return F.when(x.isNull() | (x == 0), F.lit(0.0)).otherwise(F.ln(x.cast("double")))
 
     w = Window.partitionBy(*group_by).orderBy(F.col("metric_day").asc_nulls_last())
-    daily = daily.withColumn("diff", metric(F.col("metric_value")) - metric(F.lag("metric_value", 1).over(w)))
+    current = metric(F.col("metric_value"))
+    diff = current - metric(F.lag("metric_value", lookback).over(w)) if diffs else current
+    daily = daily.withColumn("diff", diff)
     frame = w.rowsBetween(-trend, -1)
     daily = daily.withColumn("_avg", F.avg("diff").over(frame)).withColumn("_sd", F.stddev_samp("diff").over(frame))
     sig = F.when((F.col("_sd") == 0) | F.col("_sd").isNull(), F.lit(None).cast("double")).otherwise(
         (F.col("diff") - F.col("_avg")) / F.col("_sd"))
     d0 = datetime(as_of.year, as_of.month, as_of.day)
+    if period == "day":
+        start, end = (d0 - timedelta(days=test)).date(), d0.date()
+    elif period == "week":
+        monday = d0 - timedelta(days=d0.weekday())
+        start, end = (monday - timedelta(weeks=test)).date(), monday.date()
+    else:
+        first = d0.replace(day=1)
+        y, m = divmod(first.month - 1 - test, 12)
+        start, end = first.replace(year=first.year + y, month=m + 1).date(), first.date()
+    low = sigma if lower_sigma is None else lower_sigma
     out = daily.withColumn("sigma", sig).where(
-        (F.col("metric_day") >= F.lit((d0 - timedelta(days=test)).date())) & (F.col("metric_day") < F.lit(d0.date())))
-    return out.where(F.coalesce(F.abs(F.col("sigma")) > sigma, F.lit(False))).select(
+        (F.col("metric_day") >= F.lit(start)) & (F.col("metric_day") < F.lit(end)))
+    bad = (F.col("sigma") > sigma) | (F.col("sigma") < -low)
+    return out.where(F.coalesce(bad, F.lit(False))).select(
         *group_by, "metric_day", F.col("metric_value").cast("bigint"), "diff", "sigma")
 
 
-def check_time_gaps(df: DataFrame, col: str) -> DataFrame:
-    """Days from the first to the last date (end excluded) with no rows."""
+def check_time_gaps(df: DataFrame, col: str, part: str = "day", interval: int = 1, start=None,
+                    end=None) -> DataFrame:
+    """Periods (days, weeks or months; or buckets of ``interval`` periods
+    counted from the start) from the first date up to the last, end
+    excluded, that hold no rows; each is reported by its first day.  Bounds
+    default to the data's dates."""
     from mentionlens.operators.calendars import day_range
 
-    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.sparkSession.createDataFrame([], "missing_date date")
-    days = day_range(df.sparkSession, bounds["lo"], bounds["hi"]).withColumnRenamed("date_day", "missing_date")
-    seen = df.select(F.col(col).cast("date").alias("missing_date")).where(F.col("missing_date").isNotNull()).distinct()
-    return days.join(seen, "missing_date", "left_anti")
+    bounds = df.agg(F.min(F.col(col).cast("date")).alias("lo"), F.max(F.col(col).cast("date")).alias("hi")).first()
+    lo = start or (bounds["lo"] if bounds else None)
+    hi = end or (bounds["hi"] if bounds else None)
+    spark = df.sparkSession
+    if lo is None or hi is None:
+        return spark.createDataFrame([], "missing_date date")
+    d = F.col(col).cast("date")
+
+    def period_of(c):
+        if part == "day":
+            base = F.datediff(c, F.lit(lo))
+        elif part == "week":
+            base = F.floor(F.datediff(c, F.lit(lo)) / 7)
+        else:
+            base = (F.year(c) - lo.year) * 12 + F.month(c) - lo.month
+        return F.floor(base / interval).cast("int")
+
+    spine = (day_range(spark, lo, hi).select(period_of(F.col("date_day")).alias("_p"), "date_day")
+             .groupBy("_p").agg(F.min("date_day").alias("missing_date")))
+    seen = df.where(d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))).select(period_of(d).alias("_p")).distinct()
+    return spine.join(seen, "_p", "left_anti").select("missing_date")
 
 
 def check_freshness(df: DataFrame, ts: str, as_of: datetime, max_hours: float = 24.0,

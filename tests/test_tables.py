@@ -79,3 +79,19 @@ def test_grouped_reconcile_counts_missing_sides_as_zero(spark):
     rows = {r["g"]: (r["left_value"], r["right_value"], r["passed"]) for r in
             reconcile_counts(left, right, F.count_distinct("k"), F.count_distinct("k"), group_by=["g"]).collect()}
     assert rows == {"a": (2, 1, False), "b": (1, 0, False), "c": (0, 1, False)}
+
+
+def test_time_gap_parts_and_spines(spark):
+    from datetime import date, datetime
+
+    from mentionlens.operators.calendars import time_spine
+    from mentionlens.operators.checks import check_time_gaps
+
+    df = spark.createDataFrame([(date(2025, 1, 1),), (date(2025, 1, 3),), (date(2025, 1, 20),)], "d date")
+    assert [r[0] for r in check_time_gaps(df, "d").orderBy("missing_date").collect()][:2] == [
+        date(2025, 1, 2), date(2025, 1, 4)]
+    weeks = [r[0] for r in check_time_gaps(df, "d", part="week").orderBy("missing_date").collect()]
+    assert weeks == [date(2025, 1, 8)]
+    assert time_spine(spark, periods=3, as_of=datetime(2026, 1, 5)).count() == 4
+    months = [r[0] for r in time_spine(spark, date(2025, 1, 15), date(2025, 4, 2), part="month").collect()]
+    assert months == [date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1)]
