@@ -94,6 +94,9 @@ STATEMENTS = {
     "sample_comments": "sample_comments",
     "brand_comparison": "brand_comparison",
     "select_recent_brand_content": "recent_brand_content",
+    "check_moving_outliers": "comment_spikes",
+    "localize_events": "localized_payloads",
+    "date_dimension": "sales_date_dimension",
 }
 
 
