@@ -97,6 +97,12 @@ STATEMENTS = {
     "check_moving_outliers": "comment_spikes",
     "localize_events": "localized_payloads",
     "date_dimension": "sales_date_dimension",
+    "fiscal_years": "fiscal_years",
+    "fiscal_periods": "fiscal_periods",
+    "brand_period_summary": "brand_period_summary",
+    "competitive_position": "competitive_position",
+    "tag_brand_mentions": "payload_brand_tags",
+    "weekly_quality_report": "warehouse_report",
 }
 
 
