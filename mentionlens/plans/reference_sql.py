@@ -103,6 +103,11 @@ STATEMENTS = {
     "competitive_position": "competitive_position",
     "tag_brand_mentions": "payload_brand_tags",
     "weekly_quality_report": "warehouse_report",
+    "append_raw_batch": "sku_sales_twice",
+    "load_with_schema_contract": "contracted_sales",
+    "prune_old_events": "pruned_fact_counts",
+    "profile_columns": "sales_feed_profile",
+    "audit_sales_layers": "sales_layer_audit",
 }
 
 
