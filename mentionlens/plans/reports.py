@@ -7,7 +7,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionlens.operators import marts as mt
 from mentionlens.operators import reports as rp
 from mentionlens.plans.sentiment import (AS_OF, daily_mart, event_fact, raw_articles, staged_inputs,
                                          trending, unified_base)
