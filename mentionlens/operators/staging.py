@@ -15,10 +15,6 @@ from mentionlens.functions.columns import brand_label, round_half_away, trim_spa
 from mentionlens.functions.unicode import nfc_columns
 from mentionlens.operators.common import keep_first
 
-POST_FLAGS = ("NULL_POST_ID", "NULL_BRAND", "NULL_SENTIMENT", "INVALID_SENTIMENT_RANGE",
-              "FUTURE_DATE", "VALID")
-
-
 def flag_post_quality(posts: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``quality_flag``; the first failing rule wins.  A NULL created_at is valid."""
     s = F.col("sentiment_score")

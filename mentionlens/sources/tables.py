@@ -202,17 +202,20 @@ def watermark(target: DataFrame | None, col: str):
 
 def rows_since_watermark(source: DataFrame, target: DataFrame | None, col: str,
                          overlap=None, inclusive: bool = False, cap=None,
-                         floor=None) -> DataFrame:
+                         floor=None, mark=None) -> DataFrame:
     """Rows of ``source`` newer than the target's watermark.
 
     Sales form: ``col > max(target.col)``.  Event form: ``inclusive`` with an
     ``overlap`` (a timedelta): ``col >= max - overlap``.  ``cap`` bounds the
     watermark from above (a future-dated row must not shut out real ones);
     ``floor`` stands in when the target is empty.  An absent or empty target
-    admits every row.  The bound is applied as a literal so that partition
-    pruning and Parquet filter pushdown apply.
+    admits every row.  ``mark`` passes a watermark already known (for
+    example read from a partition listing) instead of aggregating the target.
+    The bound is applied as a literal so that partition pruning and Parquet
+    filter pushdown apply.
     """
-    mark = watermark(target, col)
+    if mark is None:
+        mark = watermark(target, col)
     if mark is None:
         mark = floor
     if mark is None:
