@@ -18,11 +18,23 @@ def _read(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip().rstrip(";")
 
 
-def statement(name: str) -> str:
-    """The named statement with every ``{other}`` building block filled in."""
+def statement(name: str, overrides: dict[str, str] | None = None) -> str:
+    """The named statement with every ``{other}`` building block filled in.
+
+    ``{other@block=cte}`` fills in ``other`` with its own ``{block}`` taken
+    from the enclosing statement's CTE ``cte`` instead.
+    """
+    overrides = overrides or {}
     text = _read(name)
-    for other in re.findall(r"\{([a-z_]+)\}", text):
-        text = text.replace("{" + other + "}", statement(other))
+    for full, other, block, cte in re.findall(r"(\{([a-z_]+)(?:@([a-z_]+)=([a-z_]+))?\})", text):
+        if other in overrides:
+            body = overrides[other]
+        else:
+            inner = dict(overrides)
+            if block:
+                inner[block] = f"SELECT * FROM {cte}"
+            body = statement(other, inner)
+        text = text.replace(full, body)
     return text
 
 
@@ -108,6 +120,7 @@ STATEMENTS = {
     "prune_old_events": "pruned_fact_counts",
     "profile_columns": "sales_feed_profile",
     "audit_sales_layers": "sales_layer_audit",
+    "refresh_daily_mart": "refreshed_daily_mart",
 }
 
 
