@@ -21,17 +21,18 @@ def _read(name: str) -> str:
 def statement(name: str, overrides: dict[str, str] | None = None) -> str:
     """The named statement with every ``{other}`` building block filled in.
 
-    ``{other@block=cte}`` fills in ``other`` with its own ``{block}`` taken
-    from the enclosing statement's CTE ``cte`` instead.
+    ``{other@block=cte@block2=cte2}`` fills in ``other`` with its own
+    ``{block}`` taken from the enclosing statement's CTE ``cte`` instead.
     """
     overrides = overrides or {}
     text = _read(name)
-    for full, other, block, cte in re.findall(r"(\{([a-z_]+)(?:@([a-z_]+)=([a-z_]+))?\})", text):
+    for full, other, pairs in re.findall(r"(\{([a-z_0-9]+)((?:@[a-z_0-9]+=[a-z_0-9]+)*)\})", text):
         if other in overrides:
             body = overrides[other]
         else:
             inner = dict(overrides)
-            if block:
+            for pair in pairs.split("@")[1:]:
+                block, cte = pair.split("=")
                 inner[block] = f"SELECT * FROM {cte}"
             body = statement(other, inner)
         text = text.replace(full, body)
@@ -121,6 +122,7 @@ STATEMENTS = {
     "profile_columns": "sales_feed_profile",
     "audit_sales_layers": "sales_layer_audit",
     "refresh_daily_mart": "refreshed_daily_mart",
+    "refresh_event_fact": "refreshed_event_fact",
 }
 
 

@@ -1,7 +1,7 @@
 -- Staged forum posts: valid rows only, one per (post_id, author, created_at).
 WITH labelled AS (
     SELECT p.*, upper(trim(nfc_normalize(brand), ' ' || chr(160))) AS label
-    FROM forum_posts p
+    FROM ({forum_posts_rows}) p
 ),
 valid AS (
     SELECT * FROM labelled
