@@ -27,10 +27,10 @@ from mentionlens.llm.text import Pieces, byte_slices, cut, text_bytes, widened
 SPACE = "▁"
 
 #: Encodings of so many parts are remembered from slice to slice in a Python worker.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Code points that are indexed at once.
-INDEXED = 1_000_000
+INDEXED = 300_000
 
 #: The rank limit of a pair from which nothing has been undone yet.
 NO_LIMIT = 1 << 30
