@@ -109,9 +109,9 @@ def references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
     return [tuple([n / max(1, sum(counts)) for n in counts] for counts in both) for both in totals]
 
 
-def distance(counts: str, reference: list[float]) -> Column:
-    """Jensen-Shannon distance of a histogram to a reference, from 0 to 1."""
-    total = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(1))
+def distance(counts: str, total: str, reference: list[float]) -> Column:
+    """Jensen-Shannon distance of a histogram to a reference, from 0 to 1; ``total`` is its sum."""
+    total = F.greatest(total, F.lit(1))
 
     def part(p: Column, m: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
@@ -133,8 +133,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     measured = cut_lineage(measure(docs, common_words(docs)))
     distances = []
     for classes, common in references(measured):
-        by_class = distance("classes", classes)
-        distances.append(F.when(F.col("n_words") < LEAST_WORDS, by_class).otherwise((by_class + distance("common", common)) / 2))
+        by_class = distance("classes", "word_chars", classes)
+        distances.append(F.when(F.col("n_words") < LEAST_WORDS, by_class).otherwise((by_class + distance("common", "n_words", common)) / 2))
     nearest = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
     failed = (F.col("n_words") < BASE_WORDS) | (100 * F.col("n_repeat_words") > BASE_REPEATED * F.col("n_words"))
     judged = measured.select("*", failed.alias("base_failed"), nearest.alias("distance")).drop("lang", "classes", "common")
