@@ -68,31 +68,37 @@ def check_unique(df: DataFrame, cols: list[str], ignore_row_if: str = "all_value
 
 
 def check_monotonic(df: DataFrame, col: str, group_by: list[str] | None = None, step=1,
-                    increasing: bool = True, strict: bool = True, buckets: int = 1024) -> DataFrame:
+                    increasing: bool = True, strict: bool = True, buckets: int = 1024,
+                    order_by: str | None = None) -> DataFrame:
     """Rows that do not move from the previous row of their group by the
     required step (or, without a step, in the required direction).
 
+    Rows follow each other by ``order_by``, a number, or else by ``col`` itself
+    in the required direction.
+
     Without groups the table is cut into ``buckets`` ranges of the order
     column: rows are compared inside their range, and each range's first row
     with the last value of the previous non-empty range (a table of range
     edges, one row per range), so no single task holds the whole table.
     """
+    order = F.col(order_by) if order_by else F.col(col) if increasing else -F.col(col)
+    df = df.withColumn("_order", order)
     if group_by:
-        w = Window.partitionBy(*group_by).orderBy(F.col(col))
+        w = Window.partitionBy(*group_by).orderBy("_order")
         out = df.withColumn("previous_value", F.lag(col, 1).over(w))
     else:
-        bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        bounds = df.agg(F.min("_order").alias("_lo"), F.max("_order").alias("_hi"))
         width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(float(buckets)), F.lit(1e-300))
         banded = attach_scalars(df, bounds).withColumn(
-            "_band", F.least(F.floor((F.col(col) - F.col("_lo")) / width), F.lit(buckets - 1))).drop("_lo", "_hi")
-        wb = Window.partitionBy("_band").orderBy(F.col(col))
+            "_band", F.least(F.floor((F.col("_order") - F.col("_lo")) / width), F.lit(buckets - 1))).drop("_lo", "_hi")
+        wb = Window.partitionBy("_band").orderBy("_order")
         inner = banded.withColumn("_prev", F.lag(col, 1).over(wb))
-        edges = banded.groupBy("_band").agg(F.max(col).alias("_band_max"))
-        edges = edges.withColumn("_edge_prev", F.lag("_band_max", 1).over(Window.orderBy("_band")))
+        edges = banded.groupBy("_band").agg(F.max_by(col, "_order").alias("_band_last"))
+        edges = edges.withColumn("_edge_prev", F.lag("_band_last", 1).over(Window.orderBy("_band")))
         out = (inner.join(F.broadcast(edges.select("_band", "_edge_prev")), "_band", "left")
                .withColumn("previous_value", F.coalesce(F.col("_prev"), F.col("_edge_prev")))
                .drop("_band", "_prev", "_edge_prev"))
-    out = out.where(F.col("previous_value").isNotNull())
+    out = out.where(F.col("previous_value").isNotNull()).drop("_order")
     diff = F.col(col) - F.col("previous_value")
     if not increasing:
         diff = -diff
@@ -159,8 +165,8 @@ def check_like(df: DataFrame, col: str, patterns: list[str], negate: bool = Fals
 def check_regex(df: DataFrame, col: str, patterns: list[str], negate: bool = True,
                 match_on: str = "any", flags: str = "") -> DataFrame:
     """Unanchored regular-expression expectation; ``flags`` like 'i' become
-    inline flags.  The negated form returns rows that match a forbidden
-    pattern.  NULL passes."""
+    inline flags.  With ``negate``, patterns are forbidden: a row must avoid at
+    least one of them (``any``) or each of them (``all``).  NULL passes."""
     prefix = f"(?{flags})" if flags else ""
     c = F.col(col)
 
@@ -168,7 +174,7 @@ def check_regex(df: DataFrame, col: str, patterns: list[str], negate: bool = Tru
         return x.rlike(prefix + p)
 
     if negate:
-        bad = _match_any(c, patterns, op) if match_on == "any" else _match_all(c, patterns, op)
+        bad = _match_all(c, patterns, op) if match_on == "any" else _match_any(c, patterns, op)
         return df.where(F.coalesce(bad, F.lit(False)))
     ok = _match_any(c, patterns, op) if match_on == "any" else _match_all(c, patterns, op)
     return df.where(~F.coalesce(ok, F.lit(True)))

@@ -163,14 +163,14 @@ def build_event_fact(unified: DataFrame) -> DataFrame:
 
 
 def build_brand_dimension(unified: DataFrame, public_parents: list[str] | None = None) -> DataFrame:
-    """One row per brand seen with row_num = 1: key, max parent, max category,
-    company type and an active flag.
+    """One row per brand seen with row_num = 1 and a valid score: key, max
+    parent, max category, company type and an active flag.
 
     ``company_type`` is 'Public' when the parent is in ``public_parents``
     (compared case-insensitively), else 'Private'.
     """
     publics = [p.upper() for p in (public_parents or [])]
-    df = (unified.where((F.col("row_num") == 1) & F.col("brand").isNotNull())
+    df = (unified.where(valid_score() & (F.col("row_num") == 1) & F.col("brand").isNotNull())
           .groupBy("brand")
           .agg(F.max("parent_company").alias("parent_company"),
                F.max("brand_category").alias("category")))

@@ -1,4 +1,4 @@
--- One row per brand of first content rows: key, parent, category.
+-- One row per brand of first content rows with a valid score: key, parent, category.
 WITH stg_posts AS ({staged_posts}),
 stg_articles AS ({staged_articles}),
 content AS (
@@ -19,4 +19,4 @@ keyed AS (
 )
 SELECT md5(brand) AS brand_key, brand, max(parent_company) AS parent_company, max(brand_category) AS category,
        'Private' AS company_type, true AS is_active
-FROM keyed WHERE row_num = 1 AND brand IS NOT NULL GROUP BY brand
+FROM keyed WHERE row_num = 1 AND sentiment_score BETWEEN -1 AND 1 AND brand IS NOT NULL GROUP BY brand

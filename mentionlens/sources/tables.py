@@ -20,6 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: CSV timestamps keep their microseconds.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = False) -> DataFrame:
     """Scan headered CSV with a declared schema (inference only when asked).
@@ -32,6 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
     )
     if schema is None:
         reader = reader.option("inferSchema", True)
@@ -48,6 +53,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
         .csv(path)
     )
 
