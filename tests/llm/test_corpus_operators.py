@@ -90,13 +90,12 @@ def test_near_duplicates_equal_brute_force(spark, empty):
 
 
 def test_shards_are_even_and_keep_copies_together(spark, empty):
-    texts = [f"text {i % 40}" for i in range(120)] + ["hot"] * 60 + [f"alone {i}" for i in range(121)]
+    texts = [f"text {i % 40}" for i in range(120)] + ["hot"] * 60 + [f"alone {i}" for i in range(621)]  # quotas have room for all but the hot group
     rows = sharding.shard_documents(table(spark, texts).withColumn("shard", F.lit("clash")), F.col("text")).collect()
     sizes = Counter(r.shard for r in rows)
     assert len(rows) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(sorted(r.slot for r in rows if r.shard == k) == list(range(n)) for k, n in sizes.items())
-    split = [i for i in range(40) if len({r.shard for r in rows if r.text == f"text {i}"}) > 1]
-    assert len(split) <= 4, split  # more than half of the rows are linked, so quotas may part a few groups
+    assert all(len({r.shard for r in rows if r.text == f"text {i}"}) == 1 for i in range(40))
     assert sharding.shard_documents(empty, F.col("text")).count() == 0
 
 
