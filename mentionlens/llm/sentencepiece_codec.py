@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm.text import Pieces, byte_slices, cut, text_bytes, widened
+from mentionlens.llm.text import Pieces, byte_slices, cut, slices, text_bytes, widened
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
@@ -32,6 +32,9 @@ REMEMBERED = 250_000
 #: Code points that are indexed at once.
 INDEXED = 300_000
 
+#: Tokens that are decoded at once; those of a longer text are a slice of their own.
+DECODED = 1_000_000
+
 #: The rank limit of a pair from which nothing has been undone yet.
 NO_LIMIT = 1 << 30
 
@@ -311,9 +314,11 @@ def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens", into: st
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(load_model(model_file).bytes, pa.large_binary())
-        for batch in batches:
-            lists = batch.column(tokens)
-            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+        def running(batch: pa.RecordBatch) -> np.ndarray:
+            return np.cumsum(pc.list_value_length(batch.column(tokens)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+
+        for batch in (part for whole in batches for part in slices(whole, running(whole), DECODED)):
+            lists, ends = batch.column(tokens), running(batch)
             _, offsets, data = pieces.take(lists.flatten()).buffers()  # the pieces' bytes one after another
             offsets = np.frombuffer(offsets, np.int64)[np.append(0, ends)]
             data = np.frombuffer(data, np.uint8)[: offsets[-1]] if offsets[-1] else np.zeros(0, np.uint8)

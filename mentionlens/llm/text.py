@@ -76,18 +76,21 @@ def split_words(texts: pa.Array, lower: bool = False) -> Pieces:
     return cut(data[solid], kept[np.flatnonzero(first)], kept[rows])
 
 
+def slices(batch: pa.RecordBatch, ends: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive slices of at most ``most``, or one row; ``ends`` is the running size of its rows."""
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into consecutive slices of about SLICE_BYTES of text each."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        ends = text_bytes(batch.column(column))[1][1:]
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
+        if batch.num_rows:
+            yield from slices(batch, text_bytes(batch.column(column))[1][1:], SLICE_BYTES)
 
 
 def widened(df: DataFrame, columns: str) -> StructType:
