@@ -435,10 +435,11 @@ def check_freshness(df: DataFrame, ts: str, as_of: datetime, max_hours: float =
                     group_by: list[str] | None = None) -> DataFrame:
     """Per group, the newest non-future timestamp, its age in hours, a badge
     (fresh under 1 day, recent under 7, else stale) and whether it is fresh
-    enough.  Groups with only future rows are not reported."""
+    enough.  Groups with only future rows are not reported; without groups, a
+    table that has no row to judge fails."""
     g = (df.where(F.col(ts) <= F.lit(as_of)).groupBy(*(group_by or []))
          .agg(F.max(ts).alias("newest")))
     age = F.timestamp_diff("MICROSECOND", F.col("newest"), F.lit(as_of).cast("timestamp_ntz")) / 3.6e9
     badge = F.when(F.col("age_hours") < 24, "fresh").when(F.col("age_hours") < 168, "recent").otherwise("stale")
     return (g.withColumn("age_hours", age.cast("double")).withColumn("badge", badge)
-            .withColumn("passed", F.col("age_hours") <= max_hours))
+            .withColumn("passed", F.coalesce(F.col("age_hours") <= max_hours, F.lit(False))))

@@ -65,7 +65,7 @@ def run_unknown_brand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = taxonomy.select(upper_keep_sharp_s("brand_name").alias("_label")).distinct()
     fact = event_fact(spark, data_dir).where(F.col("brand").isNotNull())
     per = fact.groupBy("source", "brand").agg(F.count(F.lit(1)).alias("events"))
-    return per.join(F.broadcast(labels), per["brand"] == labels["_label"], "left_anti")
+    return per.join(labels, per["brand"] == labels["_label"], "left_anti")
 
 
 def run_invalid_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from mentionlens.operators.checks import check_monotonic, check_regex
+from mentionlens.operators.checks import check_freshness, check_monotonic, check_regex
 from mentionlens.operators.events import build_brand_dimension
 from mentionlens.sources.tables import read_csv, write_csv
 
@@ -32,3 +32,10 @@ def test_brand_dimension_leaves_out_invalid_scores(spark):
     rows = [("good", 1, 0.5), ("bad", 1, 1.5), ("later", 2, 0.5)]
     df = spark.createDataFrame(rows, "brand string, row_num int, sentiment_score double").selectExpr("*", "'p' parent_company", "'c' brand_category")
     assert [r.brand for r in build_brand_dimension(df).collect()] == ["good"]
+
+
+def test_freshness_of_a_whole_table(spark):
+    as_of = datetime(2025, 7, 2)
+    df = spark.createDataFrame([(datetime(2025, 7, 1, 12),), (datetime(2025, 7, 3),), (None,)], "t timestamp_ntz")
+    cases = {"fresh": df, "future only": df.where("t > '2025-07-02'"), "empty": df.limit(0)}
+    assert {name: check_freshness(rows, "t", as_of).first().passed for name, rows in cases.items()} == {"fresh": True, "future only": False, "empty": False}
