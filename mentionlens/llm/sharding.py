@@ -17,11 +17,8 @@ from mentionlens.session import cut_lineage
 #: Documents with one link move in so many blocks at most, so a link can hold any number of them.
 CELLS = 64
 
-#: Movers to a shard are admitted in so many steps.
-STEPS = 4096
-
-#: Rounds after which propagation ends, if documents still want to move.
-MAX_ROUNDS = 8
+#: Movers to a shard are counted in so many steps for each order of size.
+STEPS = 256
 
 #: Rows that are numbered together in one sort.
 ROWS_SORTED = 10_000
@@ -30,31 +27,51 @@ ROWS_SORTED = 10_000
 def propagate(blocks: DataFrame, quotas: list[int]) -> DataFrame:
     """Move blocks of linked documents to shards; returns link, cell and shard.
 
-    ``blocks`` has link, cell, n (documents) and shard.  In each round, a block
-    wants the open shard with most documents of its link.  Of those that want the
-    same one, as many are admitted as its quota has room for.
+    ``blocks`` has link, cell, n (documents) and shard.  In each round, a link
+    wants to unite in the shard with most of its documents, out of those with room
+    for the rest of them.  If there is none, each of its blocks wants the shard
+    with most of them that has room for the block.  Links that unite move first,
+    then blocks, small ones before large ones, as far as the room goes.  A link
+    that is united stays, and blocks only move to where more of their link are, so
+    the rounds end; they do when nothing can move.
     """
     shards = range(len(quotas))
-    for _ in range(MAX_ROUNDS):
+    while True:
         blocks = cut_lineage(blocks)
         loads = {r.shard: r.n for r in blocks.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [quota - loads.get(k, 0) for k, quota in enumerate(quotas)]
-        votes = blocks.groupBy("link").agg(*(F.sum(F.when(F.col("shard") == k, F.col("n")).otherwise(0)).alias(f"votes{k}") for k in shards))
+        votes = blocks.groupBy("link").agg(F.sum("n").alias("all"), *(F.sum(F.when(F.col("shard") == k, F.col("n")).otherwise(0)).alias(f"votes{k}") for k in shards))
         turn = F.pmod(F.xxhash64("link"), F.lit(len(quotas)))  # breaks ties differently for each link
-        choices = [F.when((F.col("shard") == k) | F.lit(room[k] > 0), F.struct(F.col(f"votes{k}").alias("votes"), F.pmod(turn + k, F.lit(len(quotas))).alias("turn"), F.lit(k).alias("shard"))) for k in shards]
-        wishes = blocks.join(votes, "link").select("link", "cell", "n", "shard", F.greatest(*choices)["shard"].alias("wish"), F.pmod(F.xxhash64("link", "cell"), F.lit(STEPS)).alias("step"))
-        demand = wishes.filter("wish != shard").groupBy("wish", "step").agg(F.sum("n").alias("n")).collect()  # STEPS rows a shard at most
-        admitted = [-1] * len(quotas)
-        for k in shards:
-            steps = sorted((r.step, r.n) for r in demand if r.wish == k)
-            for (step, _), total in zip(steps, accumulate(n for _, n in steps)):
-                if total <= room[k]:
-                    admitted[k] = step
-        if max(admitted) < 0:
-            break
-        limit = F.element_at(F.array(*map(F.lit, admitted)), F.col("wish") + 1)
-        blocks = wishes.select("link", "cell", "n", F.when(F.col("step") <= limit, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
-    return blocks.select("link", "cell", "shard")
+
+        def most_voted(fits: list[Column]) -> Column:
+            """The shard with most documents of the link among those that fit, or null."""
+            choices = [F.when(fits[k], F.struct(F.col(f"votes{k}").alias("votes"), F.pmod(turn + k, F.lit(len(quotas))).alias("turn"), F.lit(k).alias("shard"))) for k in shards]
+            return F.array_max(F.array(*choices))["shard"]
+
+        rest = [F.col("all") - F.col(f"votes{k}") for k in shards]
+        votes = votes.withColumn("united", most_voted([(rest[k] == 0) | (rest[k] <= room[k]) for k in shards]))
+        own = most_voted([(F.col("shard") == k) | (F.col("n") <= room[k]) for k in shards])
+        wishes = blocks.join(votes, "link").select("link", "cell", "n", "shard", F.coalesce("united", own).alias("wish"), F.when(F.col("united").isNull(), F.col("cell")).otherwise(-1).alias("unit"))
+        movers = wishes.filter("wish != shard").groupBy("link", "unit", "wish").agg(F.sum("n").alias("n"))
+        size = F.length(F.bin("n")) + F.when(F.col("unit") < 0, 0).otherwise(64)
+        movers = cut_lineage(movers.withColumn("step", size * STEPS + F.pmod(F.xxhash64("link", "unit"), F.lit(STEPS))))
+        demand = sorted((r.step, r.wish, r.n) for r in movers.groupBy("wish", "step").agg(F.sum("n").alias("n")).collect())  # STEPS rows for each shard and order of size at most
+        if not demand:
+            return blocks.select("link", "cell", "shard")
+        last, left = [2**31 - 1] * len(quotas), [*room]  # the step in which the room ends, and what is left for it
+        for step, k, n in demand:
+            if last[k] > step:
+                if n > left[k]:
+                    last[k] = step
+                else:
+                    left[k] -= n
+
+        def of(values: list[int]) -> Column:
+            return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), F.col("wish") + 1)
+
+        before = F.sum("n").over(Window.partitionBy("wish", "step").orderBy("link", "unit"))
+        admitted = movers.withColumn("before", before).filter((F.col("step") < of(last)) | (F.col("step") == of(last)) & (F.col("before") <= of(left)))
+        blocks = wishes.join(admitted.select("link", "unit", F.col("wish").alias("to")), ["link", "unit"], "left").select("link", "cell", "n", F.coalesce("to", "shard").alias("shard"))
 
 
 def numbered(rows: DataFrame, group: str, order: str, total: int) -> DataFrame:

@@ -89,8 +89,9 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
-def test_shards_are_even_and_keep_copies_together(spark, empty):
-    texts = [f"text {i % 40}" for i in range(120)] + ["hot"] * 60 + [f"alone {i}" for i in range(621)]  # quotas have room for all but the hot group
+@pytest.mark.parametrize("alone", [121, 621])
+def test_shards_are_even_and_keep_copies_together(spark, empty, alone):
+    texts = [f"text {i % 40}" for i in range(120)] + ["hot"] * 60 + [f"alone {i}" for i in range(alone)]
     rows = sharding.shard_documents(table(spark, texts).withColumn("shard", F.lit("clash")), F.col("text")).collect()
     sizes = Counter(r.shard for r in rows)
     assert len(rows) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
@@ -99,6 +100,14 @@ def test_shards_are_even_and_keep_copies_together(spark, empty):
     assert sharding.shard_documents(empty, F.col("text")).count() == 0
 
 
+def test_a_hot_text_keeps_no_pair_apart(spark):
+    link = F.expr("CASE WHEN doc_id % 3 = 0 THEN -1 WHEN doc_id < 6000 THEN doc_id % 3000 END")  # a third hot, a fifth in pairs
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id")).withColumn("copy_of", link)
+    shards = sharding.shard_documents(docs, F.col("copy_of"))
+    found = {r.copy_of: r.shards for r in shards.filter("copy_of is not null").groupBy("copy_of").agg(F.countDistinct("shard").alias("shards")).collect()}
+    assert found.pop(-1) <= 4 and set(found.values()) == {1}
+
+
 def test_mix_reaches_weights(spark, empty):
     docs = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 1 THEN 'b' END AS source", "1 AS copy")
     found = {r.source: r["count"] for r in source_mixing.mix_sources(docs, {"a": 3.0, None: 1.0}).groupBy("source").count().collect()}
