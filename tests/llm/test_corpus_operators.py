@@ -89,6 +89,17 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_repeated_rows(spark):
+    texts = []
+    for seed in range(40):
+        words = made_up_words(seed, 60, "abcdefghijkl")
+        texts += [" ".join(words), " ".join([*words[:-1], "changed"])]
+    docs = table(spark, texts)
+    other = docs.filter("doc_id = 7").withColumn("text", F.lit("a second text of one id"))
+    found = near_duplicates.find_near_duplicates(docs.union(docs).union(other)).collect()
+    assert Counter(tuple(r) for r in found) == Counter({(7, 2, 7): 1} | {(i, 56, i - i % 2): 2 for i in range(80)})
+
+
 @pytest.mark.parametrize("alone", [121, 621])
 def test_shards_are_even_and_keep_copies_together(spark, empty, alone):
     texts = [f"text {i % 40}" for i in range(120)] + ["hot"] * 60 + [f"alone {i}" for i in range(alone)]
