@@ -64,7 +64,9 @@ def test_exact_copies(odd, empty):
     assert exact_dedup.find_exact_copies(empty).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, empty):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
+def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rnd = random.Random(3)
     texts = [None, "", "one two", "One two", "one two three"]
     for seed in range(12):
@@ -89,6 +91,17 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    members = spark.range(1000).selectExpr("1L AS sharers", "1000L AS sharing", "id AS kind", "IF(id < 900, 0L, id) AS part")
+    for leaders in near_duplicates.LEADERS:
+        units = near_duplicates.dealt(members, leaders).groupBy("unit").agg(F.collect_set("kind").alias("kinds")).collect()
+        assert len(units) > 10 and max(len(r.kinds) for r in units) < 200
+    together = {(a, b) for r in units for a in r.kinds if a >= 900 for b in r.kinds if a != b}
+    assert len(together) == 100 * 999  # the last round leaves out only pairs within the largest part
+    assert near_duplicates.dealt(members.withColumn("part", F.lit(0)), None).isEmpty()
+
+
 def test_near_duplicates_among_repeated_rows(spark):
     texts = []
     for seed in range(40):
