@@ -8,6 +8,7 @@ article; all its blocks are kept, whatever their own length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,17 +28,22 @@ INLINE = frozenset(
 )
 
 #: Elements that never hold main text.
-SKIPPED = frozenset("head title nav footer aside form script style noscript template button select textarea iframe svg object canvas audio video dialog menu".split())
+SKIPPED = frozenset("head title nav footer aside script style noscript template button select textarea iframe svg object canvas audio video dialog menu".split())
 
 #: Elements that hold the article, and nothing but it.
 ARTICLE = ("article", "main")
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 #: Words in a class, id or role that mark menus, adverts, notices and comments.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
     "promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo disqus".split()
 )
 
+#: Whole names of sections that are often longer than the article.
+NEVER_ARTICLE = frozenset("comment comments consent cookie cookies disqus".split())
+
 #: A path with a larger share of its text in links is a list of links.
 LINK_SHARE = 0.5
 
@@ -51,6 +57,8 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int
+    #: The open elements that only hold main text if the article is in them.
+    doubtful: tuple[int, ...]
 
 
 class PageBlocks(HTMLParser):
@@ -61,13 +69,15 @@ class PageBlocks(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[str] = []
         self.skipped = 0  # position in ``open`` + 1 of the outermost skipped element
+        self.doubtful: list[tuple[int, int]] = []  # position in ``open`` + 1 and number of each doubtful element
+        self.doubts = 0
         self.links = self.linked = 0
         self.parts: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(self.open), text, self.linked))
+            self.blocks.append(Block(tuple(self.open), text, self.linked, tuple(number for _, number in self.doubtful)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,9 +87,12 @@ class PageBlocks(HTMLParser):
             return
         if tag == "a":
             self.links += 1
-        names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
-        skip = tag in SKIPPED or bool(names & SKIPPED_NAMES) and tag not in ("html", "body", *ARTICLE) or tag == "header" and not {*ARTICLE} & {*self.open}
-        if tag in INLINE and not skip:
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
+        words = {w for name in names for w in re.split(r"[^a-z]+", name)}
+        named = tag not in ("html", "body", *ARTICLE)
+        skip = tag in SKIPPED or named and bool(names & NEVER_ARTICLE) or tag == "header" and not {*ARTICLE} & {*self.open}
+        doubtful = tag == "form" or named and bool(words & SKIPPED_NAMES)
+        if tag in INLINE and not skip and not doubtful:
             return
         if not self.skipped:
             self.flush()
@@ -92,11 +105,16 @@ class PageBlocks(HTMLParser):
         self.open.append(tag)
         if skip and not self.skipped:
             self.skipped = len(self.open)
+        elif doubtful:
+            self.doubts += 1
+            self.doubtful.append((len(self.open), self.doubts))
 
     def leave(self) -> None:
         self.open.pop()
         if self.skipped > len(self.open):
             self.skipped = 0
+        if self.doubtful and self.doubtful[-1][0] > len(self.open):
+            self.doubtful.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -115,15 +133,14 @@ class PageBlocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def article_of(blocks: list[Block]) -> tuple[str, ...]:
-    """The path of the element that holds the article."""
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """How much each path looks like that of an article."""
     sums: dict[tuple[str, ...], list[int]] = {}
     for block in blocks:
         total = sums.setdefault(block.path, [0, 0, 0])
         total[0] += len(block.text)
         total[1] += len(MARKS.findall(block.text))
         total[2] += block.linked
-    paths = [*sums]
     lengths = [max(0, chars - 2 * linked) for chars, _, linked in sums.values()]
     marks = [m for _, m, _ in sums.values()]
 
@@ -132,12 +149,45 @@ def article_of(blocks: list[Block]) -> tuple[str, ...]:
         padded = [0, *values, 0]
         return [(a + 6 * b + c) / 8 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
-    fused = [text * (1 + mark) for text, mark in zip(smooth(lengths), smooth(marks))]
-    best = paths[fused.index(max(fused))]
-    for k, tag in enumerate(best):
-        if tag in ARTICLE:
-            return best[: k + 1]
-    chosen = [path for path, score in zip(paths, fused) if score >= THRESHOLD * max(fused)]
+    return {path: text * (1 + mark) for path, text, mark in zip(sums, smooth(lengths), smooth(marks))}
+
+
+def without_doubtful(blocks: list[Block]) -> list[Block]:
+    """Leave out doubtful elements, unless the article is in them.
+
+    It is not if the rest of the page has an element of ARTICLE or a path that
+    scores well.  Otherwise those around most of the text on the best path stay.
+    """
+    sure = [b for b in blocks if not b.doubtful]
+    if len(sure) == len(blocks) or any(tag in ARTICLE for b in sure for tag in b.path):
+        return sure
+    if sure and max(path_scores(sure).values()) >= THRESHOLD * max(path_scores(blocks).values()) > 0:
+        return sure
+    kept: set[int] = set()
+    while any(not kept.issuperset(b.doubtful) for b in blocks):
+        scores = path_scores(blocks)
+        best = max(scores, key=scores.__getitem__)
+        held: Counter[int] = Counter()
+        for block in blocks:
+            if block.path == best:
+                held.update(dict.fromkeys(block.doubtful, len(block.text)))
+        whole = sum(len(b.text) for b in blocks if b.path == best)
+        kept |= {k for k, n in held.items() if 2 * n > whole and scores[best] > 0}
+        dropped = held.keys() - kept
+        if not dropped:
+            return [b for b in blocks if kept.issuperset(b.doubtful)]
+        blocks = [b for b in blocks if dropped.isdisjoint(b.doubtful)]
+    return blocks
+
+
+def article_of(blocks: list[Block]) -> tuple[str, ...]:
+    """The path of the element that holds the article: the outermost of ARTICLE around the best path, or what good paths share."""
+    scores = path_scores(blocks)
+    best = max(scores, key=scores.__getitem__)
+    for k in range(1, len(best) + 1):
+        if best[k - 1] in ARTICLE:
+            return best[:k]
+    chosen = [path for path, score in scores.items() if score >= THRESHOLD * scores[best]]
     shared = 0
     while all(len(path) > shared + 1 and path[shared] == best[shared] for path in chosen):
         shared += 1
@@ -145,21 +195,35 @@ def article_of(blocks: list[Block]) -> tuple[str, ...]:
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, one a line; empty if the page has none."""
+    """The article's blocks in page order, one a line; empty if the page has none.
+
+    An ``article`` element is taken whole.  Elsewhere, paths of links are left out
+    before the first and after the last block of text, except headings right above it.
+    """
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     if not page.skipped:
         page.flush()
-    if not page.blocks:
+    blocks = without_doubtful(page.blocks)
+    if not blocks:
         return ""
-    top = article_of(page.blocks)
+    top = article_of(blocks)
+    inside = [b for b in blocks if b.path[: len(top)] == top]
+    if top and top[-1] == "article":
+        return "\n".join(b.text for b in inside)
     linked: dict[tuple[str, ...], list[int]] = {}
-    for block in page.blocks:
+    for block in inside:
         total = linked.setdefault(block.path, [0, 0])
         total[0] += block.linked
         total[1] += len(block.text)
-    return "\n".join(b.text for b in page.blocks if b.path[: len(top)] == top and linked[b.path][0] <= LINK_SHARE * linked[b.path][1])
+    scores = path_scores(inside)
+    plain = [linked[b.path][0] <= LINK_SHARE * linked[b.path][1] for b in inside]
+    good = [k for k, b in enumerate(inside) if plain[k] and scores[b.path] >= THRESHOLD * max(scores.values())]
+    first, last = (good[0], good[-1]) if good else (0, -1)
+    while first > 0 and {*HEADINGS} & {*inside[first - 1].path[-1:]}:
+        first -= 1
+    return "\n".join(b.text for k, b in enumerate(inside) if plain[k] or first <= k <= last)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

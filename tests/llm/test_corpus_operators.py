@@ -181,3 +181,26 @@ def test_main_text():
     )
     assert html_text.main_text(page) == "Head & tail\nFirst bold text, with a comma.\nSecond one. Same block."
     assert [html_text.main_text(p) for p in (None, "", "<p>", "</div><nav>x</nav>")] == [""] * 4
+
+
+ARTICLE_HTML = "<h2><a href='#a'>A linked heading</a></h2><p>The first paragraph, with a comma.</p><ul><li><a href='/r'>A reference</a></li></ul><p>The second one, longer than that.</p>"
+ARTICLE_TEXT = "A linked heading\nThe first paragraph, with a comma.\nA reference\nThe second one, longer than that."
+
+
+@pytest.mark.parametrize("around", ["<div class='content with-sidebar'>{}</div>", "<div id=no-sidebar>{}</div>", "<form action='/'>{}</form>"])
+def test_main_text_in_a_wrapper_with_a_misleading_name(around):
+    side = "<div class=sidebar><p>Buy this, now.</p></div>"
+    assert html_text.main_text("<body>" + around.format(f"<article>{ARTICLE_HTML}</article>{side}") + "</body>") == ARTICLE_TEXT
+    assert html_text.main_text("<body>" + around.format(f"<p>Plain text, without an article.</p>{side}") + "</body>") == "Plain text, without an article."
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_shorter_than_an_advert(tag):
+    advert = "<div class=ad><p>Buy this now, not tomorrow, and save a lot.</p></div>"
+    assert html_text.main_text(f"<body>{advert}<{tag}><p>A short article, with little text.</p></{tag}></body>") == "A short article, with little text."
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_main_text_keeps_links_between_paragraphs(tag):
+    menu, more = "<ul><li><a href='/'>Home</a></li></ul>", "<ol><li><a href='/n'>Next story</a></li></ol>"
+    assert html_text.main_text(f"<body>{menu}<{tag}>{ARTICLE_HTML}{more}</{tag}></body>") == ARTICLE_TEXT
