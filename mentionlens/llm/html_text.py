@@ -181,10 +181,10 @@ def without_doubtful(blocks: list[Block]) -> list[Block]:
 
 
 def article_of(blocks: list[Block]) -> tuple[str, ...]:
-    """The path of the element that holds the article: the outermost of ARTICLE around the best path, or what good paths share."""
+    """The path of the element that holds the article: the innermost of ARTICLE around the best path, or what good paths share."""
     scores = path_scores(blocks)
     best = max(scores, key=scores.__getitem__)
-    for k in range(1, len(best) + 1):
+    for k in range(len(best), 0, -1):
         if best[k - 1] in ARTICLE:
             return best[:k]
     chosen = [path for path, score in scores.items() if score >= THRESHOLD * scores[best]]

@@ -204,3 +204,8 @@ def test_main_text_shorter_than_an_advert(tag):
 def test_main_text_keeps_links_between_paragraphs(tag):
     menu, more = "<ul><li><a href='/'>Home</a></li></ul>", "<ol><li><a href='/n'>Next story</a></li></ol>"
     assert html_text.main_text(f"<body>{menu}<{tag}>{ARTICLE_HTML}{more}</{tag}></body>") == ARTICLE_TEXT
+
+
+def test_main_text_is_the_innermost_article():
+    teasers = "<section class=more><p>Another story, in short.</p></section>"
+    assert html_text.main_text(f"<body><main><article>{ARTICLE_HTML}</article>{teasers}</main></body>") == ARTICLE_TEXT
