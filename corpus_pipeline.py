@@ -39,9 +39,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The tokens of each document."""
+    """The tokens of each document, and whether they decode to its text again (``round_trip``)."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.encode(docs.select("doc_id", "source", "text"), model_file).drop("text")
+    decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs.select("doc_id", "source", "text"), model_file), model_file)
+    return decoded.select("doc_id", "source", "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mentionlens.llm import exact_dedup, html_text, language_id, near_duplicates, quality_rules, sentencepiece_codec, sharding, source_mixing, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string"
@@ -56,6 +57,13 @@ def test_pieces_equal_the_library_and_decode(odd, empty):
     assert sentencepiece_codec.encode(empty, path).count() == 0
 
 
+def test_pipeline_decodes_its_tokens(spark, odd, monkeypatch):
+    assert {r.round_trip for r in corpus_pipeline.tokenise(spark, odd, "").collect()} == {True}
+    decode = sentencepiece_codec.decode
+    monkeypatch.setattr(sentencepiece_codec, "decode", lambda *args: decode(*args).withColumn("decoded", F.lit("wrong")))
+    assert {r.round_trip for r in corpus_pipeline.tokenise(spark, odd, "").collect()} == {False}
+
+
 def test_exact_copies(odd, empty):
     texts = {r.doc_id: re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "") for r in odd.collect()}
     for r in exact_dedup.find_exact_copies(odd).collect():
