@@ -80,9 +80,16 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of their text."""
-    gone = find_exact_copies(docs, key, text).filter("not kept").select(key)
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each text, with the smallest key; rows that repeat a key are judged one by one."""
+    found = cut_lineage(find_exact_copies(docs, key, text))
+    gone = found.filter("not kept")
+    single = docs.join(gone.select(key), key, "left_anti")
+    repeated = cut_lineage(found.groupBy(key).count().filter("count > 1").select(key))
+    if repeated.isEmpty():
+        return single.select(docs.columns)
+    rows = docs.join(repeated, key, "left_semi").withColumn("_hash", F.sha2(normalised(text), 256))
+    rows = rows.join(gone.select(key, F.col("text_sha256").alias("_hash")), [key, "_hash"], "left_anti").dropDuplicates([key, "_hash"])
+    return single.join(repeated, key, "left_anti").select(docs.columns).union(rows.select(docs.columns))
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

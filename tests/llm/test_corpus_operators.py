@@ -72,6 +72,15 @@ def test_exact_copies(odd, empty):
     assert exact_dedup.find_exact_copies(empty).count() == 0
 
 
+def test_exact_copies_among_repeated_rows(spark):
+    rows = [(1, "a text"), (1, "a text"), (2, "a  text"), (2, "the only one"), (3, "alone"), (4, "twice"), (5, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(tuple(r) for r in exact_dedup.drop_exact_copies(docs).collect())
+    assert kept == [(1, "a text"), (2, "the only one"), (3, "alone"), (4, "twice")]
+    unique = docs.filter("doc_id > 2")
+    assert sorted(r.doc_id for r in exact_dedup.drop_exact_copies(unique).collect()) == [3, 4]
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
 def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
