@@ -8,11 +8,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mentionlens.llm import exact_dedup, html_text, language_id, near_duplicates, quality_rules, sentencepiece_codec, sharding, source_mixing, token_counts, toxicity
+from mentionlens.llm import exact_dedup, html_text, language_id, near_duplicates, quality_rules, sentencepiece_codec, sharding, similar_groups, sketch_duplicates, source_mixing, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string"
 ODD = [None, "", " ", "\n", "a", "a  a\n\n\ta", "ß é 中文 😀", "x" * 3000, "the cat " * 2000, "<|endoftext|> 's  ! 12", " lead", "trail "]
@@ -81,9 +82,10 @@ def test_exact_copies_among_repeated_rows(spark):
     assert sorted(r.doc_id for r in exact_dedup.drop_exact_copies(unique).collect()) == [3, 4]
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
-def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+@pytest.mark.parametrize("block", [similar_groups.BLOCK, 5])
+@pytest.mark.parametrize(("find", "length", "percent"), [(near_duplicates.find_near_duplicates, 5, 75), (sketch_duplicates.find_sketch_duplicates, 3, 85)])
+def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, block, find, length, percent):
+    monkeypatch.setattr(similar_groups, "BLOCK", block)
     rnd = random.Random(3)
     texts = [None, "", "one two", "One two", "one two three"]
     for seed in range(12):
@@ -96,27 +98,38 @@ def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, block):
     sets = []
     for text in texts:
         words = (text or "").lower().split()
-        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set())
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.find_near_duplicates(table(spark, texts)).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in find(table(spark, texts)).collect()}
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
-    assert near_duplicates.find_near_duplicates(empty).count() == 0
+    assert find(empty).count() == 0
 
 
 def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    monkeypatch.setattr(similar_groups, "BLOCK", 50)
     members = spark.range(1000).selectExpr("1L AS sharers", "1000L AS sharing", "id AS kind", "IF(id < 900, 0L, id) AS part")
-    for leaders in near_duplicates.LEADERS:
-        units = near_duplicates.dealt(members, leaders).groupBy("unit").agg(F.collect_set("kind").alias("kinds")).collect()
+    for first in (True, False):
+        units = similar_groups.dealt(members, first).groupBy("unit").agg(F.collect_set("kind").alias("kinds")).collect()
         assert len(units) > 10 and max(len(r.kinds) for r in units) < 200
     together = {(a, b) for r in units for a in r.kinds if a >= 900 for b in r.kinds if a != b}
     assert len(together) == 100 * 999  # the last round leaves out only pairs within the largest part
-    assert near_duplicates.dealt(members.withColumn("part", F.lit(0)), None).isEmpty()
+    assert similar_groups.dealt(members.withColumn("part", F.lit(0)), False).isEmpty()
+
+
+def test_estimates_follow_the_similarity():
+    rnd = np.random.default_rng(4)
+    for size, shared in ((40, 36), (5000, 4800)):
+        sets = [rnd.integers(-(2**63), 2**63 - 1, size=size + size - shared) for _ in range(200)]
+        pairs = [np.sort(x) for s in sets for x in (s[:size], s[size - shared :])]
+        rows = np.repeat(np.arange(400), size)
+        registers = sketch_duplicates.sketches(np.concatenate(pairs), rows, 400)
+        equal = (registers[::2] == registers[1::2]).mean()
+        assert abs(equal - shared / (2 * size - shared)) < 0.02
 
 
 def test_near_duplicates_among_repeated_rows(spark):
