@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.columns import DEC, exact_mean, round_half_away
@@ -45,16 +45,53 @@ def product_line_summary(silver: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_line").asc_nulls_last())
 
 
-def stage_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales rows with total_amount = quantity x price (NULL if either is)."""
+def stage_sales(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed sales rows with total_amount = quantity x price (NULL if either is), and the columns ``kept``."""
     return raw.select(
         F.col("sale_id").cast("bigint"), F.col("customer_id").cast("bigint"),
         F.col("product_id").cast("bigint"), F.col("sale_date").cast("date"),
         F.col("quantity").cast("int"), F.col("price").cast("double"),
         (F.col("quantity").cast("double") * F.col("price").cast("double")).alias("total_amount"),
+        *kept,
     )
 
 
+def latest_sales(feed: DataFrame) -> DataFrame:
+    """Every sale as its latest delivery has it, late and corrected sales included, and how many deliveries it had."""
+    staged = stage_sales(feed, "delivered_at")
+    newest = F.struct("delivered_at", *[c for c in staged.columns if c not in ("sale_id", "delivered_at")])
+    found = staged.groupBy("sale_id").agg(F.max(newest).alias("s"), F.count_distinct("delivered_at").alias("deliveries"))
+    return found.select(*[F.col("sale_id") if c == "sale_id" else F.col(f"s.{c}") for c in staged.columns], "deliveries")
+
+
+def revenue_restatements(feed: DataFrame) -> DataFrame:
+    """The revenue of each sale month as it was known at the end of each delivery month.
+
+    A sale counts from the month of a delivery until a later month corrects it.
+    Each version is therefore one addition and at most one subtraction, and the
+    running totals of these changes are taken over months, not over sales.
+    """
+    known = F.trunc("delivered_at", "month")
+    rows = stage_sales(feed, "delivered_at").select("sale_id", "delivered_at", known.alias("month"), F.trunc("sale_date", "month").alias("sale_month"), "sale_date", "quantity", "price", "total_amount")
+    seen = rows.groupBy("sale_month").agg(F.min("month").alias("first"))
+    newest = F.struct("delivered_at", "sale_date", "quantity", "price", "sale_month", "total_amount")
+    corrected = F.lead("month").over(Window.partitionBy("sale_id").orderBy("month"))
+    versions = rows.groupBy("sale_id", "month").agg(F.max(newest).alias("v")).withColumn("corrected", corrected)
+    amount = F.coalesce("v.total_amount", F.lit(0.0)).cast(DEC)
+    added = versions.select("v.sale_month", F.col("month").alias("known_month"), F.lit(1).alias("sales"), amount.alias("amount"))
+    taken = versions.where("corrected IS NOT NULL").select("v.sale_month", "corrected", F.lit(-1), -amount)
+    changes = added.union(taken).groupBy("known_month", "sale_month").agg(F.sum("sales").alias("sales"), F.sum("amount").alias("amount"))
+
+    months = rows.agg(F.min("month").alias("low"), F.max("month").alias("high")).where("low IS NOT NULL")
+    months = months.select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("known_month"))
+    unchanged = seen.join(months, F.col("known_month") >= F.col("first")).select("known_month", "sale_month", F.lit(0), F.lit(0).cast(DEC))
+    sums = changes.union(unchanged).groupBy("known_month", "sale_month").agg(F.sum("sales").alias("sales"), F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy("sale_month").orderBy("known_month")
+    totals = sums.select("known_month", "sale_month", F.sum("sales").over(so_far).alias("sales_count"), F.sum("amount").over(so_far).cast("double").alias("revenue"))
+    final = F.max_by("revenue", "known_month").over(Window.partitionBy("sale_month")).alias("final_revenue")
+    return totals.select("*", final).withColumn("reported_pct", F.expr("try_divide(revenue * 100, final_revenue)"))
+
+
 def monthly_product_sales(staged: DataFrame) -> DataFrame:
     """Quantity and revenue per (month, product); empty months are not filled."""
     return staged.groupBy(F.trunc("sale_date", "month").alias("month"), "product_id").agg(

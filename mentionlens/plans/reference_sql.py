@@ -123,6 +123,8 @@ STATEMENTS = {
     "audit_sales_layers": "sales_layer_audit",
     "refresh_daily_mart": "refreshed_daily_mart",
     "refresh_event_fact": "refreshed_event_fact",
+    "restate_sales": "latest_sales",
+    "revenue_restatements": "revenue_restatements",
 }
 
 

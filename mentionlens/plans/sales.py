@@ -3,15 +3,16 @@ the monthly product rollup, plus raw loads under schema contracts."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mentionlens.operators import sales as sa
 from mentionlens.operators.audit import Check, audit_table, store_failures
-from mentionlens.session import prepare, run_dir
+from mentionlens.session import job_dir, prepare, run_dir
 from mentionlens.sources import tables as tb
 from mentionlens.sources.tables import read_stored, read_table, replace_table
 
@@ -90,8 +91,6 @@ def run_top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 5)
     prepare(spark)
     lines = read_table(spark, data_dir, "order_lines")
     top = sa.revenue_by(lines, "PRODUCTCODE", k=k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("PRODUCTCODE").asc_nulls_last())
     return top.select(F.row_number().over(w).alias("rank_no"), F.col("PRODUCTCODE").alias("product_code"),
                       "revenue", "lines")
@@ -109,105 +108,80 @@ def run_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental load of the daily sales feed
 
 
+def admitted_sales(feed: DataFrame, mark: date | None, first: bool) -> tuple[DataFrame, list]:
+    """The rows of each delivery that the sale-date watermark lets in, and the watermark after each delivery.
+
+    The first delivery is let in whole; later ones only with sales dated after
+    the newest sale_date so far, which only rises.  So the watermark before a
+    delivery is a running maximum over one number per delivery, and all pending
+    deliveries are decided in one pass.
+    """
+    rows = feed.withColumn("delivery", F.to_date("delivered_at"))
+    newest = rows.groupBy("delivery").agg(F.max("sale_date").alias("newest")).orderBy("delivery").collect()
+    schedule, marks = [], []
+    for day, latest in newest:
+        schedule.append((day, mark, first))
+        if first or (mark and latest and latest > mark):
+            mark = latest
+        first = False
+        marks.append((day, mark))
+    before = feed.sparkSession.createDataFrame(schedule, "delivery date, mark date, whole boolean")  # a row per day
+    kept = rows.join(F.broadcast(before), "delivery").where(F.col("whole") | (F.col("sale_date") > F.col("mark")))
+    return kept, marks
+
+
 class SalesLoader:
     """Loads sales deliveries into a staged table, oldest delivery first.
 
-    Rule per delivery: an empty table admits every row; otherwise only rows
-    dated after the table's newest sale_date are admitted, and admitted rows
-    replace the stored rows with the same sale_id.
-
-    Deliveries are applied in chunks (``chunk`` deliveries per commit; 1 gives
-    one commit per delivery, the daily production run).  A chunk is applied in
-    one pass, exactly as if its deliveries were loaded one by one: the
-    watermark only rises (it becomes the newest sale_date of an admitting
-    delivery), so the watermark before each delivery is a running maximum of
-    the per-delivery maxima, computed on a table with one row per delivery;
-    and a sale_id's final rows are those of the last delivery that admitted
-    it.  After each chunk the table is persisted (only its touched month
-    partitions are rewritten) and the last delivery and watermark are
-    recorded; a restart resumes after the last recorded delivery, and
-    re-running a recorded delivery changes nothing.
+    An empty table admits every row; otherwise only rows dated after the table's
+    newest sale_date are admitted, and they replace the rows with the same
+    sale_id.  The table keeps each delivery's admitted rows in a partition of
+    their own, and a reader takes each sale from its latest delivery, so no
+    stored row is ever rewritten.
+
+    All pending deliveries are written by one Spark job and then committed one
+    by one, each together with its date and watermark.  A load that was stopped
+    goes on with the first delivery that has no commit.
     """
 
-    def __init__(self, spark: SparkSession, table: str, chunk: int = 31):
+    def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
         self.table = table
-        self.chunk = max(1, chunk)
-        self.progress = f"{table}/_PROGRESS"
-
-    def state(self):
-        text = tb._read_text(self.spark, self.progress)
-        if not text:
-            return None, None, False
-        last, mark, loaded = text.split("|")
-        return (date.fromisoformat(last), date.fromisoformat(mark) if mark else None, loaded == "1")
-
-    def _record(self, last: date, mark, loaded: bool) -> None:
-        tb._write_text(self.spark, self.progress,
-                       f"{last.isoformat()}|{mark.isoformat() if mark else ''}|{int(loaded)}")
 
     def read(self) -> DataFrame:
+        """The staged sales after the last delivery."""
         if not tb.table_exists(self.spark, self.table):
             return self.spark.createDataFrame([], STAGED_SALES_SCHEMA).select(*STAGED_SALES_COLUMNS)
-        return read_stored(self.spark, self.table).select(*STAGED_SALES_COLUMNS)
-
-    @staticmethod
-    def _schedule(maxima: list, mark, loaded: bool):
-        """Per delivery: (delivery, watermark before it, admits everything)."""
-        plan = []
-        for delivery, newest in maxima:
-            if not loaded:
-                plan.append((delivery, None, True))
-                mark, loaded = newest, True
-            else:
-                plan.append((delivery, mark, False))
-                if mark is not None and newest is not None and newest > mark:
-                    mark = newest
-        return plan, mark, loaded
-
-    def load_chunk(self, feed: DataFrame, deliveries: list) -> None:
-        last, mark, loaded = self.state()
-        deliveries = [d for d in deliveries if last is None or d > last]
-        if not deliveries:
-            return
-        spark = self.spark
-        batch = (feed.withColumn("_delivery", F.to_date("delivered_at"))
-                 .where(F.col("_delivery").isin(deliveries)))
-        # One row per delivery: its newest sale_date.
-        maxima = {r["_delivery"]: r["m"] for r in
-                  batch.groupBy("_delivery").agg(F.max("sale_date").alias("m")).collect()}
-        plan, new_mark, now_loaded = self._schedule(
-            [(d, maxima.get(d)) for d in sorted(deliveries)], mark, loaded)
-        sched = spark.createDataFrame(
-            plan, "_delivery date, _mark date, _all boolean")
-        admitted = (batch.join(F.broadcast(sched), "_delivery")
-                    .where(F.col("_all") | (F.col("sale_date") > F.col("_mark"))))
-        from pyspark.sql import Window
-
-        last_admit = F.max("_delivery").over(Window.partitionBy("sale_id"))
-        final = (admitted.withColumn("_last", last_admit)
-                 .where(F.col("_delivery") == F.col("_last")))
-        staged = sa.stage_sales(final).withColumn("sale_month", F.trunc("sale_date", "month"))
-        tb.upsert_partitions(spark, self.table, staged, ["sale_id"], "sale_month")
-        self._record(sorted(deliveries)[-1], new_mark, now_loaded)
+        latest = F.rank().over(Window.partitionBy("sale_id").orderBy(F.desc("delivery")))  # repeats within a delivery stay
+        return read_stored(self.spark, self.table).withColumn("_age", latest).where("_age = 1").select(*STAGED_SALES_COLUMNS)
 
     def load_all(self, feed: DataFrame) -> DataFrame:
-        """Load every delivery after the last recorded one, in date order."""
-        last, _, _ = self.state()
-        dates = feed.select(F.to_date("delivered_at").alias("d")).distinct()
-        if last is not None:
-            dates = dates.where(F.col("d") > F.lit(last))
-        # One row per delivery day: the schedule, not the data.
-        pending = [r["d"] for r in dates.orderBy("d").collect()]
-        for i in range(0, len(pending), self.chunk):
-            self.load_chunk(feed, pending[i:i + self.chunk])
+        """Load every delivery after the last committed one and return the staged sales."""
+        done = tb.current_manifest(self.spark, self.table)
+        mark = None
+        if done:
+            feed = feed.where(F.to_date("delivered_at") > F.lit(date.fromisoformat(done.state["delivery"])))
+            mark = date.fromisoformat(done.state["mark"]) if done.state["mark"] else None
+        admitted, marks = admitted_sales(feed, mark, done is None)
+        if not marks:
+            return self.read()
+        staged = sa.stage_sales(admitted, "delivery")
+        version, _ = tb.write_version(staged, self.table, ["delivery"])
+        done = done or tb.Manifest(tb.nullable(staged.schema), ["delivery"])
+        written = set(tb.live_partitions(self.spark, self.table, replace(done, versions={version: None}))[version])
+        held: list[str] = []
+        for day, mark in marks:
+            held += {f"delivery={day}"} & written  # a delivery may have nothing to admit
+            state = {"delivery": day.isoformat(), "mark": mark.isoformat() if mark else ""}
+            versions = done.versions | ({version: list(held)} if held else {})
+            done = tb.commit(self.spark, self.table, replace(done, versions=versions, state=state))
         return self.read()
 
 
-def staged_sales(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    feed = read_table(spark, data_dir, "sales_feed")
-    loader = SalesLoader(spark, table or run_dir(spark, "stg_sales"))
-    return loader.load_all(feed)
+def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged sales of the landed feed; the next run goes on where the last one ended."""
+    loader = SalesLoader(spark, job_dir(spark, "stg_sales", data_dir))
+    return loader.load_all(read_table(spark, data_dir, "sales_feed"))
 
 
 def run_incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +190,20 @@ def run_incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_sales(spark, data_dir)
 
 
+def run_restate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the stored sales: what the watermark load loses is back in."""
+    prepare(spark)
+    table = job_dir(spark, "restated_sales", data_dir)
+    replace_table(sa.latest_sales(read_table(spark, data_dir, "sales_feed")), table)
+    return read_stored(spark, table)
+
+
+def run_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected sales changed each month's reported revenue."""
+    prepare(spark)
+    return sa.revenue_restatements(read_table(spark, data_dir, "sales_feed"))
+
+
 def run_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly quantity and revenue per product from the staged sales, stored."""
     prepare(spark)

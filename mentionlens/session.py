@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -53,6 +54,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/mentionlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the shared folder that all runs of a job over the same landed data use.
+
+    A run that was stopped is resumed there by the next one.
+    """
+    return f"{shared_dir(spark)}/mentionlens/{job}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     shared_dir(df.sparkSession)

@@ -1,14 +1,19 @@
 """Table I/O: scans, full and incremental writes, schema contracts, retention.
 
-Tables are folders of Parquet files.  Stored tables are replaced by writing a
-new copy next to the old one and switching a pointer file, so a reader never
-sees a half-written table and no job overwrites a path it is reading.
+Stored tables are folders of Parquet files with a numbered manifest for each
+change.  A change writes new files first and then its manifest, in one step, so
+a stop at any point leaves the old table or the new one.  Files are never
+overwritten or deleted, and a reader keeps the table that it began with.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +64,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Stored tables: a folder holding versions and a pointer to the current one.
+# Stored tables: a folder of file versions and the manifests that name the current ones.
+
+VERSION = "_version"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,72 +82,99 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p, _ = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a stored table holds after one change.
+
+    ``versions`` names the folders of files that are in use, each with its live
+    partitions, or None for all of them.  ``state`` is what a job has to know to
+    go on from here; it changes in the same step as the rows.
+    """
+
+    schema: T.StructType
+    partition_by: list[str] = field(default_factory=list)
+    versions: dict[str, list[str] | None] = field(default_factory=dict)
+    state: dict[str, str] = field(default_factory=dict)
+    number: int = 0
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job has changed the table in the meantime."""
+
+
+def current_manifest(spark: SparkSession, table: str) -> Manifest | None:
+    """The newest manifest of a stored table, or None if it was never written."""
+    numbers = [int(name[:-5]) for name in _names(spark, f"{table}/_manifests") if name.endswith(".json")]
+    if not numbers:
         return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line).strip()
-    finally:
-        stream.close()
+    text = spark.read.text(f"{table}/_manifests/{max(numbers):012d}.json", wholetext=True).first()[0]
+    found = json.loads(text)
+    return Manifest(T.StructType.fromJson(found["schema"]), found["partition_by"], found["versions"], found["state"], max(numbers))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def commit(spark: SparkSession, table: str, manifest: Manifest) -> Manifest:
+    """Make ``manifest`` the table's newest, as the successor of the one with its number.
+
+    The file is written under another name and renamed, so it is there whole or
+    not at all.
+    """
+    following = replace(manifest, number=manifest.number + 1)
+    fs, target, jvm = _fs(spark, f"{table}/_manifests/{following.number:012d}.json")
+    text = json.dumps({"schema": following.schema.jsonValue(), "partition_by": following.partition_by, "versions": following.versions, "state": following.state})
+    draft = jvm.org.apache.hadoop.fs.Path(f"{table}/_drafts/{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    # Rename is atomic on HDFS-like stores; on object stores the pointer file
-    # is small and rewritten whole.
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise ConcurrentChange(f"{table} already has change {following.number}")
+    return following
 
 
-def listed_partitions(spark: SparkSession, folder: str, col: str) -> list:
-    """Values of a date partition column found in a folder listing (no scan)."""
-    from datetime import date
-
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{col}="):
-            v = name.split("=", 1)[1]
-            out.append(None if v == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(v))
-    return out
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return current_manifest(spark, table) is not None
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def read_manifest(spark: SparkSession, table: str, manifest: Manifest) -> DataFrame:
+    """The rows of a table as of ``manifest``.  Columns that older files lack are NULL there."""
+    paths = []
+    for version, partitions in manifest.versions.items():
+        paths += [f"{table}/{version}"] if partitions is None else [f"{table}/{version}/{name}" for name in partitions]
+    if not paths:
+        return spark.createDataFrame([], manifest.schema)
+    return spark.read.schema(manifest.schema).option("basePath", table).parquet(*paths).select(*manifest.schema.names)
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the table's current version, or None if it was never written."""
-    name = _read_text(spark, f"{table}/_CURRENT")
-    return None if not name else f"{table}/{name}"
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a stored table."""
+    manifest = current_manifest(spark, table)
+    if manifest is None:
+        raise FileNotFoundError(f"no stored table at {table}")
+    return read_manifest(spark, table, manifest)
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return current_version(spark, table) is not None
+def live_partitions(spark: SparkSession, table: str, manifest: Manifest) -> dict[str, list[str]]:
+    """The names of the live partitions in each version, from folder names only."""
+    return {
+        version: [n for n in _names(spark, f"{table}/{version}") if "=" in n] if partitions is None else partitions
+        for version, partitions in manifest.versions.items()
+    }
 
 
-def read_stored(spark: SparkSession, table: str) -> DataFrame:
-    """Read the current version of a stored table."""
-    version = current_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no stored table at {table}")
-    return spark.read.option("basePath", version).parquet(version)
+def partition_dates(spark: SparkSession, table: str) -> list:
+    """Values of the table's date partition column, without a scan; None stands for NULL."""
+    manifest = current_manifest(spark, table)
+    if manifest is None:
+        return []
+    names = {name.split("=", 1)[1] for own in live_partitions(spark, table, manifest).values() for name in own}
+    return [None if v == NULL_PARTITION else date.fromisoformat(v) for v in names]
 
 
 @dataclass
@@ -148,50 +183,77 @@ class WriteReport:
     rows: int
 
 
+def write_version(df: DataFrame, table: str, partition_by: list[str], cluster_by: list[str] | None = None) -> tuple[str, int]:
+    """Write rows as a new version, which no manifest names yet; its name and row count.
+
+    AQE rebalances rows by the clustering columns before the write: files come
+    out near the advisory size, and a hot key is split instead of landing in one
+    task.  Rows are counted during the write, not by a second scan.
+    """
+    from pyspark.sql import Observation
+
+    version = f"{VERSION}=v{uuid.uuid4().hex[:16]}"
+    counted = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    columns = partition_by if cluster_by is None else cluster_by
+    out = df.hint("rebalance", *columns).observe(counted, F.count(F.lit(1)).alias("rows"))
+    writer = out.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{table}/{version}")
+    return version, int(counted.get.get("rows", 0))
+
+
+def nullable(schema: T.StructType) -> T.StructType:
+    """The schema with columns that may be NULL, as files give them."""
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+
+
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
-                  cluster_by: list[str] | None = None) -> WriteReport:
+                  cluster_by: list[str] | None = None, state: dict[str, str] | None = None) -> WriteReport:
     """Create or replace a stored table and report its row count.
 
-    The new version is written beside the old one and then made current, so
-    the input may be the table itself.  ``cluster_by`` asks AQE to rebalance
-    rows by those columns before the write: files come out near the advisory
-    size, and a hot key is split instead of landing in one task.
-    The row count is gathered with ``observe`` during the write, not by a
-    second scan.
+    The input may be the table itself, and readers of the old rows keep them.
     """
     spark = df.sparkSession
-    old = current_version(spark, table)
-    name = f"v-{uuid.uuid4().hex[:16]}"
-    target = f"{table}/{name}"
-    hint_cols = cluster_by if cluster_by is not None else (partition_by or [])
-    out = df.hint("rebalance", *hint_cols) if hint_cols else df.hint("rebalance")
-    obs_name = f"rows_{uuid.uuid4().hex[:8]}"
-    from pyspark.sql import Observation
+    old = current_manifest(spark, table)
+    version, rows = write_version(df, table, partition_by or [], cluster_by)
+    number = old.number if old else 0
+    commit(spark, table, Manifest(nullable(df.schema), partition_by or [], {version: None}, state or {}, number))
+    return WriteReport(table, rows)
 
-    obs = Observation(obs_name)
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_text(spark, f"{table}/_CURRENT", name)
-    if old is not None:
-        _delete(spark, old)
-    rows = obs.get.get("rows", 0) if obs.get else 0
-    return WriteReport(table, int(rows))
-
-
-def append_table(df: DataFrame, table: str) -> WriteReport:
-    """Create the table if absent, then append.  Loading twice duplicates rows."""
+
+def append_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> WriteReport:
+    """Create the table if absent, then append.  Loading twice duplicates rows.
+
+    Only the new rows are written.  ``schema`` widens the table.
+    """
     spark = df.sparkSession
-    version = current_version(spark, table)
-    if version is None:
+    old = current_manifest(spark, table)
+    if old is None:
         return replace_table(df, table)
-    from pyspark.sql import Observation
+    version, rows = write_version(df, table, old.partition_by)
+    commit(spark, table, replace(old, schema=schema or old.schema, versions=old.versions | {version: None}))
+    return WriteReport(table, rows)
 
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(version)
-    return WriteReport(table, int(obs.get.get("rows", 0)))
+
+def replace_partitions(spark: SparkSession, table: str, dates: list, rows: DataFrame | None,
+                       state: dict[str, str] | None = None) -> WriteReport:
+    """Put ``rows`` in place of the date partitions ``dates``, in one step with the job's ``state``.
+
+    ``rows`` may come from the table itself and must lie in these partitions;
+    None leaves them out.
+    """
+    old = current_manifest(spark, table)
+    column = old.partition_by[0]
+    gone = {f"{column}={NULL_PARTITION if d is None else d.isoformat()}" for d in dates}
+    version, count = (None, 0) if rows is None else write_version(rows.select(*old.schema.names), table, old.partition_by)
+    versions = {}
+    for name, partitions in live_partitions(spark, table, old).items():
+        kept = [p for p in partitions if p not in gone]
+        if kept:
+            versions[name] = old.versions[name] if len(kept) == len(partitions) else kept
+    if version and count:
+        versions[version] = None
+    commit(spark, table, replace(old, versions=versions, state=old.state | (state or {})))
+    return WriteReport(table, count)
 
 
 # ---------------------------------------------------------------------------
@@ -251,67 +313,38 @@ def upsert_by_key(target: DataFrame | None, batch: DataFrame, keys: list[str]) -
 
 
 def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str],
-                      partition_col: str, keys_fix_partition: bool = False) -> WriteReport:
+                      partition_col: str, keys_fix_partition: bool = False,
+                      state: dict[str, str] | None = None) -> WriteReport:
     """Upsert into a date-partitioned stored table, rewriting only touched partitions.
 
     Touched partitions are those the batch's rows fall in plus those holding a
-    key the batch replaces (a key may move between partitions).  Their merged
-    rows are first written to a staging folder, so no write overwrites a path
-    it reads, and then swapped in with dynamic partition overwrite.  A touched
-    partition left empty is removed.  Re-running with the same batch gives the
-    same table.  One writer at a time is assumed; the swap is per partition.
+    key the batch replaces (a key may move between partitions).  All of them
+    change in one step, together with the job's ``state``.  Re-running with the
+    same batch gives the same table.
 
     ``keys_fix_partition`` states that a key determines its partition (an
     event id embeds its publication time), so replaced rows can only sit in
     the batch's own partitions and the stored table's keys need not be probed.
     """
-    version = current_version(spark, table)
-    if version is None:
-        return replace_table(batch, table, partition_by=[partition_col])
+    if not table_exists(spark, table):
+        return replace_table(batch, table, partition_by=[partition_col], state=state)
     current = read_stored(spark, table)
     # The batch feeds both the touched-partition probe and the merge.
     batch = batch.select(*current.columns).persist()
-    batch_keys = batch.select(*keys).distinct()
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(batch_keys[k])
-        cond = c if cond is None else cond & c
     touched = batch.select(partition_col)
     if not keys_fix_partition:
-        touched = touched.unionByName(current.join(batch_keys, cond, "left_semi").select(partition_col))
-    touched = touched.distinct()
+        batch_keys = batch.select(*keys).distinct()
+        same = reduce(and_, (current[k].eqNullSafe(batch_keys[k]) for k in keys))
+        touched = touched.unionByName(current.join(batch_keys, same, "left_semi").select(partition_col))
     # One value per date partition: metadata-sized, used to prune the scan.
-    touched_values = [r[0] for r in touched.collect()]
-    if not touched_values:
-        batch.unpersist()
-        return WriteReport(table, 0)
-    present = [v for v in touched_values if v is not None]
-    in_touched = F.col(partition_col).isin(present) if present else F.lit(False)
-    if len(present) < len(touched_values):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    merged = upsert_by_key(current.where(in_touched), batch, keys)
-    staging = f"{table}/_staging-{uuid.uuid4().hex[:12]}"
-    from pyspark.sql import Observation
-
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    (merged.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .hint("rebalance", partition_col)
-     .write.partitionBy(partition_col).parquet(staging))
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    staged_values = set(listed_partitions(spark, staging, partition_col))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*current.columns).write.mode("overwrite").partitionBy(partition_col).parquet(version)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for v in touched_values:
-        if v not in staged_values:
-            name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-            _delete(spark, f"{version}/{partition_col}={name}")
-    _delete(spark, staging)
+    dates = [r[0] for r in touched.distinct().collect()]
+    inside = F.col(partition_col).isin([d for d in dates if d is not None]) if any(dates) else F.lit(False)
+    if None in dates:
+        inside = inside | F.col(partition_col).isNull()
+    merged = upsert_by_key(current.where(inside), batch, keys) if dates else None
+    report = replace_partitions(spark, table, dates, merged, state)
     batch.unpersist()
-    return WriteReport(table, int(obs.get.get("rows", 0)))
+    return report
 
 
 # ---------------------------------------------------------------------------
@@ -409,15 +442,7 @@ def append_with_contract(table: str, batch: DataFrame, contract: T.StructType,
     extras = [f for f in batch.schema.fields if _norm(f.name) in {_norm(e) for e in diff["extra"]}]
     shaped = batch.select(*ordered, *[F.col(f.name) for f in extras])
     widened = T.StructType(list(contract.fields) + extras)
-    spark = batch.sparkSession
-    if table_exists(spark, table):
-        existing = read_stored(spark, table)
-        combined = existing.unionByName(shaped, allowMissingColumns=True)
-        report = replace_table(combined.select(*[f.name for f in widened.fields]), table)
-        rows = shaped.count()
-        return WriteReport(table, rows), widened
-    report = replace_table(shaped, table)
-    return report, widened
+    return append_table(shaped, table, nullable(widened)), widened
 
 
 # ---------------------------------------------------------------------------

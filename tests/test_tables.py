@@ -3,6 +3,8 @@
 import tempfile
 from datetime import date
 
+import pytest
+
 from mentionlens.sources import tables as tb
 
 
@@ -19,6 +21,58 @@ def test_partition_upsert_is_idempotent_and_moves_keys(spark):
         assert got == [(1, "a2", date(2025, 1, 3)), (2, "b", date(2025, 1, 2)), (3, "c", date(2025, 1, 3))]
 
 
+@pytest.mark.parametrize("step", ["write_version", "commit"])
+def test_a_stopped_change_leaves_the_old_table(spark, monkeypatch, step):
+    table = tempfile.mkdtemp(prefix="stopped-") + "/t"
+    rows = spark.createDataFrame([(k, date(2025, 1, 1 + k % 3)) for k in range(9)], "k int, d date")
+    tb.replace_table(rows, table, partition_by=["d"], state={"run": "0"})
+    old = tb.read_stored(spark, table)
+    whole = getattr(tb, step)
+
+    def stopping(*args):
+        if step == "write_version":
+            whole(*args)  # the files are there, but no manifest names them
+        raise InterruptedError
+
+    batch = spark.createDataFrame([(0, date(2025, 1, 3)), (9, None)], "k int, d date")
+    changes = [
+        lambda: tb.upsert_partitions(spark, table, batch, ["k"], "d", state={"run": "1"}),
+        lambda: tb.replace_table(batch, table),
+        lambda: tb.append_table(batch, table),
+        lambda: tb.replace_partitions(spark, table, [date(2025, 1, 1)], batch.limit(0)),
+    ]
+    for change in changes:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(tb, step, stopping)
+            change()
+        assert tb.current_manifest(spark, table).state == {"run": "0"}
+        assert sorted(r.k for r in tb.read_stored(spark, table).collect()) == [*range(9)]
+    changes[0]()
+    assert tb.current_manifest(spark, table).state == {"run": "1"}
+    assert {r.k: r.d for r in tb.read_stored(spark, table).collect()} == {k: date(2025, 1, 1 + k % 3) for k in range(1, 9)} | {0: date(2025, 1, 3), 9: None}
+    assert sorted(r.k for r in old.collect()) == [*range(9)]  # who began to read before goes on with the old rows
+
+
+def test_only_one_writer_succeeds(spark):
+    table = tempfile.mkdtemp(prefix="writers-") + "/t"
+    tb.replace_table(spark.range(3), table)
+    seen = tb.current_manifest(spark, table)
+    tb.append_table(spark.range(2), table)
+    with pytest.raises(tb.ConcurrentChange):
+        tb.commit(spark, table, seen)
+    assert tb.read_stored(spark, table).count() == 5
+
+
+def test_removed_partitions_and_empty_tables(spark):
+    table = tempfile.mkdtemp(prefix="removed-") + "/t"
+    rows = spark.createDataFrame([(1, date(2025, 1, 1)), (2, date(2025, 1, 2))], "k int, d date")
+    tb.replace_table(rows, table, partition_by=["d"])
+    tb.replace_partitions(spark, table, [date(2025, 1, 1)], None)
+    assert tb.partition_dates(spark, table) == [date(2025, 1, 2)]
+    tb.replace_partitions(spark, table, [date(2025, 1, 2)], None)
+    assert tb.read_stored(spark, table).collect() == [] and tb.read_stored(spark, table).columns == ["k", "d"]
+
+
 def test_append_twice_duplicates(spark):
     table = tempfile.mkdtemp(prefix="append-") + "/t"
     df = spark.createDataFrame([(1,), (2,)], "k int")
@@ -28,7 +82,6 @@ def test_append_twice_duplicates(spark):
 
 
 def test_contract_rejects_drift_under_fail(spark):
-    import pytest
     from pyspark.sql import types as T
 
     table = tempfile.mkdtemp(prefix="contract-") + "/t"
