@@ -1,44 +1,32 @@
 """Unicode NFC normalisation of label columns.
 
-Spark has no built-in NFC.  Labels (brand, parent, category) have few distinct
-values even on huge tables, so the Python work runs once per distinct value:
-the distinct values go through an Arrow-batched pandas UDF and the mapping is
-joined back.  AQE broadcasts the mapping after measuring it and falls back to
-a shuffle join if it ever grows large.
+Spark has no built-in NFC.  Only values with characters beyond ASCII need it, so
+only those go through an Arrow function, in place: rows are neither shuffled nor
+joined, however skewed the labels are.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-@F.pandas_udf(StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+@F.arrow_udf(StringType())
+def _normalized(values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()  # labels repeat, so each is looked at once for many rows
+    normal = [unicodedata.normalize("NFC", v) for v in coded.dictionary.to_pylist()]
+    return pa.array(normal, pa.string()).take(coded.indices)
+
+
+def nfc(column: Column) -> Column:
+    """The NFC form of a string column (NULL stays NULL)."""
+    return F.coalesce(_normalized(F.when(column.rlike(r"[^\x00-\x7F]"), column)), column)
 
 
 def nfc_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each named string column by its NFC form (NULL stays NULL).
-
-    The distinct combinations of the named columns are normalised in one
-    pandas UDF pass and joined back once (NULL-safe), so the table is
-    scanned for labels once whatever the number of columns.
-    """
-    if not columns:
-        return df
-    raw = [f"_raw{i}" for i in range(len(columns))]
-    combos = df.select(*[F.col(c).alias(r) for c, r in zip(columns, raw)]).distinct()
-    mapping = combos.select(*raw, *[_nfc(F.col(r)).alias(f"_nfc{i}") for i, r in enumerate(raw)])
-    cond = None
-    for c, r in zip(columns, raw):
-        k = df[c].eqNullSafe(mapping[r])
-        cond = k if cond is None else cond & k
-    out = df.join(mapping, cond, "left")
-    for i, c in enumerate(columns):
-        out = out.withColumn(c, F.col(f"_nfc{i}"))
-    return out.select(*df.columns)
+    """Replace each named string column by its NFC form."""
+    return df.withColumns({c: nfc(F.col(c)) for c in columns})

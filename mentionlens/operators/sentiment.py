@@ -7,13 +7,19 @@ it, and words before "but" count half while words after count one and a
 half.  Exclamation marks (up to four) push the sum away from zero.  The sum
 is normalised to a compound score s / sqrt(s^2 + 15) in [-1, 1].
 
-The lexicon is a table.  It is checked to be small and folded into the
-expression as a literal map, so scoring is one projection per document:
-no join, no shuffle and no Python.
+The lexicon is a table of words.  Each task gets it as a hash table and looks up
+the tokens of many documents at once in Arrow, so the cost does not grow with
+the lexicon.  The rules are column expressions: scoring is one projection per
+document, without a join or a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,33 +39,37 @@ BOOSTERS = ["absolutely", "amazingly", "awfully", "completely", "considerably",
             "utterly", "very"]
 
 # Hedges that weaken the next token.
-DAMPENERS = ["almost", "barely", "hardly", "kind of", "kinda", "less", "little", "marginally",
-             "occasionally", "partly", "scarcely", "slightly", "somewhat", "sort of", "sorta"]
+DAMPENERS = ["almost", "barely", "hardly", "kinda", "less", "little", "marginally",
+             "occasionally", "partly", "scarcely", "slightly", "somewhat", "sorta"]
 
 BOOST = 0.293
 CAPS_BOOST = 0.733
 NEGATION_SCALE = -0.74
 EXCLAMATION_BOOST = 0.292
 NORMALIZER = 15.0
-MAX_LEXICON = 1_000_000
 
 
-def lexicon_map(lexicon: DataFrame, token_col: str = "token", valence_col: str = "valence") -> Column:
-    """The lexicon as a literal map column, after proving it is small."""
-    n = lexicon.count()
-    if n > MAX_LEXICON:
-        raise ValueError(f"lexicon has {n} entries; at most {MAX_LEXICON} fit in a scoring expression")
-    pairs = []
-    for row in lexicon.select(F.lower(token_col).alias("t"), F.col(valence_col).cast("double").alias("v")).collect():
-        if row["t"] is not None and row["v"] is not None:
-            pairs += [F.lit(row["t"]), F.lit(row["v"])]
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*pairs[0::2]), F.array(*pairs[1::2]))
+def lexicon_lookup(lexicon: DataFrame, token_col: str = "token", valence_col: str = "valence") -> Callable[[Column], Column]:
+    """A function from an array of lower-case tokens to their valences, NULL for tokens that the lexicon lacks.
+
+    Of entries that differ only in case, the one with the larger valence counts.
+    """
+    words = lexicon.select(F.lower(token_col).alias("token"), F.col(valence_col).cast("double").alias("valence")).dropna()
+    known = words.groupBy("token").agg(F.max("valence").alias("valence")).toArrow().combine_chunks()
+    tokens, valences = (known.column(c).combine_chunks() for c in ("token", "valence"))
+
+    @F.arrow_udf("array<double>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        places = pc.index_in(texts.flatten().cast(tokens.type), value_set=tokens)
+        sizes = pc.fill_null(pc.list_value_length(texts), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, valences.take(places))
+
+    return look_up
 
 
-def _token_valence(z, mixed: Column, but_at: Column, lex: Column) -> Column:
-    base = F.coalesce(F.element_at(lex, z["lw"]), F.lit(0.0))
+def _token_valence(z, mixed: Column, but_at: Column) -> Column:
+    base = F.coalesce(z["known"], F.lit(0.0))
     sign = F.signum(base)
     boosts = F.array(*[F.lit(w) for w in BOOSTERS])
     damps = F.array(*[F.lit(w) for w in DAMPENERS])
@@ -82,9 +92,9 @@ def _shifted(arr: Column, k: int) -> Column:
     return F.concat(F.array_repeat(F.lit(""), F.least(F.lit(k), F.size(arr))), F.slice(arr, 1, keep))
 
 
-def score_texts(df: DataFrame, text: Column, lex: Column, out_col: str = "sentiment_score") -> DataFrame:
+def score_texts(df: DataFrame, text: Column, look_up: Callable[[Column], Column], out_col: str = "sentiment_score") -> DataFrame:
     """Add the compound polarity of ``text`` in [-1, 1]; empty or NULL text
-    scores 0.0.
+    scores 0.0.  ``look_up`` comes from ``lexicon_lookup``.
 
     Token arrays are materialised as columns first and each token's context
     (the three previous tokens) is zipped in, so the per-token lambda reads
@@ -97,13 +107,13 @@ def score_texts(df: DataFrame, text: Column, lex: Column, out_col: str = "sentim
                                               lambda x: F.regexp_replace(x, r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$", "")))
     step = step.withColumn("_sl", F.transform(F.col("_sw"), lambda x: F.lower(x)))
     step = step.withColumn("_sz", F.arrays_zip(
-        F.col("_sw").alias("w"), F.col("_sl").alias("lw"),
+        F.col("_sw").alias("w"), look_up(F.col("_sl")).alias("known"),
         _shifted(F.col("_sl"), 1).alias("p1"), _shifted(F.col("_sl"), 2).alias("p2"),
         _shifted(F.col("_sl"), 3).alias("p3"),
         F.sequence(F.lit(1), F.greatest(F.size(F.col("_sl")), F.lit(1))).alias("pos")))
     step = step.withColumn("_sb", F.array_position(F.col("_sl"), "but")).withColumn(
         "_sm", F.col("_st") != F.upper(F.col("_st")))
-    step = step.withColumn("_sv", F.transform(F.col("_sz"), lambda z: _token_valence(z, F.col("_sm"), F.col("_sb"), lex)))
+    step = step.withColumn("_sv", F.transform(F.col("_sz"), lambda z: _token_valence(z, F.col("_sm"), F.col("_sb"))))
     s = F.aggregate(F.col("_sv"), F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     step = step.withColumn("_ss", s)
     s = F.col("_ss")
@@ -117,4 +127,4 @@ def score_texts(df: DataFrame, text: Column, lex: Column, out_col: str = "sentim
 
 def score_sentiment(docs: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score") -> DataFrame:
     """Add a compound polarity per row of ``docs`` (one score per document)."""
-    return score_texts(docs, F.col(text_col), lexicon_map(lexicon), out_col)
+    return score_texts(docs, F.col(text_col), lexicon_lookup(lexicon), out_col)

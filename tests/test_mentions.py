@@ -1,9 +1,13 @@
 """Brand tagging against a brute-force matcher, and sentiment bounds."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
+from mentionlens.functions.unicode import nfc_columns
 from mentionlens.operators.mentions import post_text, tag_brand_mentions
-from mentionlens.operators.sentiment import lexicon_map, score_texts
+from mentionlens.operators.sentiment import lexicon_lookup, score_texts
 from mentionlens.sources.tables import read_table
 
 
@@ -29,7 +33,38 @@ def test_scores_are_bounded_and_empty_text_is_zero(spark, sf001):
     # Made-up sentences for the test.
     docs = spark.createDataFrame([("I love it, really great!!!",), ("not good at all",), ("",), (None,),
                                   ("TERRIBLE but the price is great",)], "t string")
-    rows = score_texts(docs, F.col("t"), lexicon_map(lexicon)).collect()
+    rows = score_texts(docs, F.col("t"), lexicon_lookup(lexicon)).collect()
     scores = [r["sentiment_score"] for r in rows]
     assert all(-1.0 <= s <= 1.0 for s in scores)
     assert scores[2] == 0.0 and scores[3] == 0.0
+
+
+def timed(run):
+    start = time.perf_counter()
+    run()
+    return time.perf_counter() - start
+
+
+def test_large_vocabularies_cost_little(spark, sf001):
+    docs = read_table(spark, sf001, "forum_posts").select(F.concat_ws(" ", "title", "body").alias("t")).persist()
+    docs.count()
+    lexicon, taxonomy = read_table(spark, sf001, "sentiment_lexicon"), read_table(spark, sf001, "brand_taxonomy")
+    # Made-up words and brands that no text holds.
+    words = spark.range(20_000).selectExpr("concat('qzx', id) AS token", "1.0D AS valence")
+    brands = spark.range(20_000).selectExpr("concat('Qzx ', id) AS brand_name", "array(concat('xqz', id)) AS brand_aliases", "'p' AS parent_company", "'c' AS category")
+    small = [lexicon_lookup(lexicon), taxonomy]
+    large = [lexicon_lookup(lexicon.unionByName(words)), taxonomy.unionByName(brands, allowMissingColumns=True)]
+    scored, tagged = [], []
+    for look_up, tree in (small, large, small, large):
+        scores, tags = score_texts(docs, F.col("t"), look_up), tag_brand_mentions(docs, F.col("t"), tree)
+        scored.append(timed(lambda: scored.append(scores.agg(F.sum("sentiment_score")).first()[0])))
+        tagged.append(timed(lambda: tagged.append(tags.count())))
+    assert scored[0] == pytest.approx(scored[2]) and tagged[0] == tagged[2]
+    assert scored[7] < 1.5 * scored[5] + 1 and tagged[7] < 1.5 * tagged[5] + 1
+
+
+def test_labels_are_normalised_without_a_shuffle(spark):
+    posts = spark.createDataFrame([("Cafe\u0301",), ("Café",), ("plain",), (None,)], "brand string")
+    named = nfc_columns(posts, ["brand"])
+    assert [r.brand for r in named.collect()] == ["Café", "Café", "plain", None]
+    assert "Exchange" not in named._jdf.queryExecution().executedPlan().toString()
