@@ -86,11 +86,11 @@ def slices(batch: pa.RecordBatch, ends: np.ndarray, most: int) -> Iterator[pa.Re
         start = end
 
 
-def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into consecutive slices of about SLICE_BYTES of text each."""
+def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into consecutive slices of at most ``most`` bytes of text, or one row."""
     for batch in batches:
         if batch.num_rows:
-            yield from slices(batch, text_bytes(batch.column(column))[1][1:], SLICE_BYTES)
+            yield from slices(batch, text_bytes(batch.column(column))[1][1:], most)
 
 
 def widened(df: DataFrame, columns: str) -> StructType:

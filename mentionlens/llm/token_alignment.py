@@ -31,6 +31,9 @@ from mentionlens.llm.token_counts import safe_parts
 #: Radix partitions of the pairs, by A id.
 PARTS = 128
 
+#: Bytes of text in a run; its tokens and pairs take some hundred times as much memory.
+RUN_BYTES = 2_000_000
+
 #: Bits of a token id, and of a document's place in its run.
 ID_BITS, PLACE_BITS = 17, 20
 
@@ -162,7 +165,7 @@ def sorted_runs(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides, run = load_sides(byte_file, piece_file), TaskContext.get().partitionId() << 32
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, most=RUN_BYTES):
             found = align_slice(batch.column("text"), sides)
             digests = pa.array([sha256(g.encode()).hexdigest() if g else "" for g in found.groups])
             fields = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
@@ -286,7 +289,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, most=RUN_BYTES):
             found = align_slice(batch.column("text"), load_sides(byte_file, piece_file))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.groups, pa.string())], names=["doc_id", "groups"])
 
