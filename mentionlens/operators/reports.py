@@ -329,3 +329,57 @@ def top_posts_per_brand(unified_rows: DataFrame, k: int = 10) -> DataFrame:
     top = top.where(s.isNotNull() & (s >= -1) & (s <= 1))
     return top.select("brand", F.col("rank_no").cast("int"), "sentiment_event_id", "content_id", "source",
                       "engagement_count", "sentiment_score")
+
+
+def sentiment_moving_trend(unified_rows: DataFrame) -> DataFrame:
+    """Each brand's daily mean sentiment beside the mean of its moving average."""
+    return unified_rows.groupBy("brand", F.to_date("published_at").alias("trend_date")).agg(
+        exact_mean("sentiment_score").alias("daily_sentiment"),
+        F.avg("moving_avg_sentiment_7d").alias("trend_7d"),
+        F.count(F.lit(1)).alias("content_count"))
+
+
+def brand_page_content(fact: DataFrame, days: int = 7, k: int = 5, engaged: int = 10) -> DataFrame:
+    """Per brand, the most positive, most negative and most engaged events of the days up to its newest one.
+
+    Ranks are limited in each task before the shuffle, so a brand with many
+    events sends only the tops of its lists.
+    """
+    cols = ["brand", "sentiment_event_id", "source", "subreddit", "headline", "sentiment_score", "engagement_count", "published_at"]
+    newest = fact.groupBy("brand").agg(F.max("published_at").alias("newest"))
+    recent = null_safe_join(fact.select(*cols), newest, ["brand"]).where(F.col("published_at") >= F.col("newest") - F.expr(f"INTERVAL {days} DAYS"))
+    tie = [F.desc("published_at"), F.desc("sentiment_event_id")]
+
+    def ranked(name: str, rows: DataFrame, first: Column, most: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("brand").orderBy(first, *tie))
+        top = rows.withColumn("rank_no", rank).where(F.col("rank_no") <= most)
+        return top.select("brand", F.lit(name).alias("list_name"), "rank_no", *cols[1:])
+
+    score = F.col("sentiment_score")
+    lists = ranked("most_positive", recent, score.desc_nulls_last(), k).unionByName(ranked("most_negative", recent, score.asc_nulls_last(), k))
+    return lists.unionByName(ranked("most_engaged", recent.where("source = 'reddit'"), F.col("engagement_count").desc_nulls_last(), engaged))
+
+
+def anomaly_alerts(daily: DataFrame, fact: DataFrame) -> DataFrame:
+    """One alert per unbroken run of anomalous days of a brand, with the event that best explains it.
+
+    Days of one run have the same date once their place among the brand's
+    anomalous days of that direction is taken off.  Only events of such days are read on.
+    """
+    days = daily.where("anomaly_flag = 'ANOMALY' AND sentiment_date IS NOT NULL").select(
+        "brand", "sentiment_date", "z_score_sentiment", "content_count",
+        F.when(F.col("z_score_sentiment") > 0, "positive").otherwise("negative").alias("direction"))
+    place = F.row_number().over(Window.partitionBy("brand", "direction").orderBy("sentiment_date"))
+    days = days.withColumn("run", F.date_sub("sentiment_date", place))
+    keys = ["brand", "direction", "run"]
+    alerts = days.groupBy(*keys).agg(
+        F.min("sentiment_date").alias("first_date"), F.max("sentiment_date").alias("last_date"), F.count(F.lit(1)).alias("anomaly_days"),
+        F.max_by("z_score_sentiment", F.abs("z_score_sentiment")).alias("peak_z"), F.sum("content_count").alias("content_count"))
+
+    events = fact.select("brand", F.col("published_date").alias("sentiment_date"), "sentiment_score", "engagement_count", "sentiment_event_id", "headline")
+    found = null_safe_join(events, days.select(*keys, "sentiment_date"), ["brand", "sentiment_date"])
+    strength = F.when(F.col("direction") == "positive", F.col("sentiment_score")).otherwise(-F.col("sentiment_score"))
+    lead = F.max(F.struct(strength.alias("strength"), "engagement_count", "sentiment_event_id", "headline")).alias("lead")
+    explained = null_safe_join(alerts, found.groupBy(*keys).agg(lead), keys, "left")
+    return explained.select("brand", "direction", "first_date", "last_date", "anomaly_days", "peak_z", "content_count",
+                            F.col("lead.sentiment_event_id").alias("lead_event_id"), F.col("lead.headline").alias("lead_headline"))

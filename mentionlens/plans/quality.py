@@ -3,6 +3,7 @@ fact and marts, label drift and the post-refresh quality report."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from mentionlens.plans.sentiment import AS_OF, event_fact, raw_posts
 from mentionlens.session import prepare, run_dir
 from mentionlens.sources.tables import read_table
 
+log = logging.getLogger("mentionlens.quality")
+
 RAW_TABLES = ["brand_taxonomy", "sentiment_lexicon", "forum_posts", "news_articles", "post_payloads",
               "news_responses", "order_lines", "sales_feed", "sku_daily_sales"]
 
@@ -29,6 +32,9 @@ FACT_CHECKS = [
     Check("accepted_values", ["quality_flag"], values=["VALID", "INVALID_SENTIMENT", "NULL_HEADLINE"]),
 ]
 DAILY_CHECKS = [
+    Check("not_null", ["sentiment_date"]),
+    Check("between", ["avg_sentiment"], low=-1, high=1, name="expect_column_values_to_be_between"),
+    Check("accepted_values", ["anomaly_flag"], values=["NORMAL", "ANOMALY"]),
     Check("compound_unique", ["sentiment_date", "brand"], name="expect_compound_columns_to_be_unique"),
 ]
 
@@ -94,13 +100,16 @@ def run_audit_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """One-row summary of the warehouse after a refresh."""
+    """One-row summary of the warehouse after a refresh, also logged."""
     prepare(spark)
     fact = event_fact(spark, data_dir, as_of).cache()
     daily = mt.daily_sentiment_mart(fact)
     competitive = mt.competitive_analysis(fact, as_of)
     topics = mt.trending_topics(mt.topic_metrics(mt.tag_topics(fact, as_of), as_of))
-    return pf.warehouse_report(fact, daily, competitive, topics)
+    report = pf.warehouse_report(fact, daily, competitive, topics)
+    row = report.first()
+    log.info("quality report: %s", row.asDict())
+    return spark.createDataFrame([row], report.schema)
 
 
 def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,11 @@ STATEMENTS = {
     "audit_sales_layers": "sales_layer_audit",
     "refresh_daily_mart": "refreshed_daily_mart",
     "refresh_event_fact": "refreshed_event_fact",
+    "sentiment_moving_trend": "sentiment_moving_trend",
+    "brand_page_content": "brand_page_content",
+    "anomaly_alerts": "anomaly_alerts",
+    "coverage_by_week": "coverage_by_week",
+    "brand_co_mentions": "brand_co_mentions",
     "restate_sales": "latest_sales",
     "revenue_restatements": "revenue_restatements",
 }

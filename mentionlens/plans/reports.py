@@ -7,10 +7,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionlens.operators import coverage
 from mentionlens.operators import reports as rp
-from mentionlens.plans.sentiment import (AS_OF, daily_mart, event_fact, raw_articles, staged_inputs,
+from mentionlens.operators.events import build_unified_content
+from mentionlens.plans.sentiment import (AS_OF, daily_mart, event_fact, raw_articles, raw_posts, staged_inputs,
                                          trending, unified_base)
-from mentionlens.session import prepare
+from mentionlens.session import job_dir, prepare
+from mentionlens.sources.tables import read_stored, read_table, replace_table
 
 
 def run_filter_events(spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1),
@@ -143,3 +146,34 @@ def run_top_posts_per_brand(spark: SparkSession, data_dir: str, k: int = 10) ->
     prepare(spark)
     return rp.top_posts_per_brand(unified_base(spark, data_dir), k)
 
+
+def run_sentiment_moving_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Daily sentiment per brand beside its moving average, for smoothed charts."""
+    prepare(spark)
+    return rp.sentiment_moving_trend(build_unified_content(*staged_inputs(spark, data_dir, as_of)))
+
+
+def run_brand_page_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content lists of every brand's page, over its latest week."""
+    prepare(spark)
+    return rp.brand_page_content(event_fact(spark, data_dir))
+
+
+def run_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for runs of anomalous brand days, stored where a notifier reads them."""
+    prepare(spark)
+    table = job_dir(spark, "anomaly_alerts", data_dir)
+    replace_table(rp.anomaly_alerts(daily_mart(spark, data_dir), event_fact(spark, data_dir)), table)
+    return read_stored(spark, table)
+
+
+def run_coverage_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks, brands and sources in which nothing landed stand out here."""
+    prepare(spark)
+    return coverage.coverage_by_week(raw_posts(spark, data_dir), raw_articles(spark, data_dir), read_table(spark, data_dir, "brand_taxonomy"))
+
+
+def run_brand_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brands the same posts and articles discuss."""
+    prepare(spark)
+    return coverage.brand_co_mentions(raw_posts(spark, data_dir), raw_articles(spark, data_dir), read_table(spark, data_dir, "brand_taxonomy"))
