@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,22 +27,34 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 
-#: Elements that never hold main text.
-SKIPPED = frozenset("head title nav footer aside script style noscript template button select textarea iframe svg object canvas audio video dialog menu".split())
+#: Elements whose content is not markup; none holds main text.
+RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
+
+#: Other elements that never hold main text.
+SKIPPED = frozenset("head nav footer aside noscript template button select svg object canvas audio video dialog menu".split())
 
 #: Elements that hold the article, and nothing but it.
 ARTICLE = ("article", "main")
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
-SKIPPED_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
-    "promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo disqus".split()
+#: Names in a class, id or role that mark adverts and comments wherever they stand.
+NEVER_ARTICLE = frozenset("ad ads advert advertisement comment comments consent cookie cookies disqus sponsored".split())
+
+#: Names that mark other parts around an article or between its paragraphs.
+BESIDE_ARTICLE = frozenset(
+    "banner breadcrumb breadcrumbs footer menu modal nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar social sponsor subscribe toolbar "
+    "complementary contentinfo".split()
 )
 
-#: Whole names of sections that are often longer than the article.
-NEVER_ARTICLE = frozenset("comment comments consent cookie cookies disqus".split())
+#: Names that mark such parts only outside an article, which can have a header of its own.
+OUTSIDE_ARTICLE = frozenset("header masthead search widget".split())
+
+#: Words that say where or how a part is laid out; "site-header" is a header, "market-share" shares nothing.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons column container global group inner item items left links list main mobile outer page panel posts primary right row secondary section signup site "
+    "slot sticky thread top unit wrap wrapper".split()
+)
 
 #: A path with a larger share of its text in links is a list of links.
 LINK_SHARE = 0.5
@@ -52,90 +64,173 @@ THRESHOLD = 0.2
 
 MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?+""")
+
+#: What an opening tag ends if it is still open: (the tags that do so, the elements that they end).
+IMPLIED_ENDS = (
+    (frozenset(["li"]), frozenset(["li", "p"])),
+    (frozenset(["dt", "dd"]), frozenset(["dt", "dd", "p"])),
+    (frozenset(["td", "th"]), frozenset(["td", "th", "p"])),
+    (frozenset(["tr"]), frozenset(["tr", "td", "th", "p"])),
+)
+
 
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
-    #: The open elements that only hold main text if the article is in them.
-    doubtful: tuple[int, ...]
+    #: The innermost element around it that only holds main text if the article is in it; 0 for none.
+    doubt: int
 
 
-class PageBlocks(HTMLParser):
-    """Splits a page into blocks of text, each with its tag path."""
+def marks_other_parts(names: set[str], in_article: bool) -> bool:
+    """Whether a class, id or role names a menu, notice or the like."""
+    if in_article:
+        return not names.isdisjoint(BESIDE_ARTICLE)
+    known = BESIDE_ARTICLE | OUTSIDE_ARTICLE | NEVER_ARTICLE
+    for name in names:
+        words = {*re.split(r"[^a-z]+", name)} - {""}
+        if words & known and words <= known | LAYOUT_WORDS:
+            return True
+    return False
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+
+class PageBlocks:
+    """Splits a page into blocks of text, each with its tag path.
+
+    Paths are numbered, and each knows the path above it; those of different
+    ``article`` and ``main`` elements are told apart.  The time grows with the
+    length of the page, however deep or broken its markup is.
+    """
+
+    def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        self.open: list[str] = []
-        self.skipped = 0  # position in ``open`` + 1 of the outermost skipped element
-        self.doubtful: list[tuple[int, int]] = []  # position in ``open`` + 1 and number of each doubtful element
-        self.doubts = 0
-        self.links = self.linked = 0
+        self.tags, self.above = [""], [0]  # of each path; the root is path 0
+        self.known: dict[tuple[int, str], int] = {}
+        self.doubt_above = [0]
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, path and innermost doubt
+        self.counts: Counter[str] = Counter()
+        self.skipped = 0  # position in ``open`` of the outermost skipped element
+        self.in_link = False
+        self.linked = 0
         self.parts: list[str] = []
+        self.read(html)
+        self.flush()
+
+    def read(self, html: str) -> None:
+        at = 0
+        while at < len(html):
+            start = html.find("<", at)
+            if start < 0:
+                start = len(html)
+            self.add(html[at:start])
+            following = html[start + 1 : start + 2]
+            tag = TAG.match(html, start)
+            if tag:
+                at = self.read_tag(html, tag)
+            elif html.startswith("<!--", start):
+                at = html.find("-->", start + 2) + 3
+                if at < 3:
+                    return
+            elif following in ("!", "?", "/"):
+                at = html.find(">", start) + 1
+                if not at:
+                    return
+            elif following.isascii() and following.isalpha():
+                return  # the page ends within a tag
+            else:
+                self.add(html[start : start + 1])
+                at = start + 1
+
+    def read_tag(self, html: str, found: re.Match[str]) -> int:
+        """Open or close an element; returns where to read on."""
+        tag, attributes = found[2].lower(), found[3]
+        if found[1]:
+            self.end(tag)
+        elif tag in RAW:
+            if not attributes.endswith("/"):
+                end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, found.end())
+                return end.start() if end else len(html)
+        else:
+            self.start(tag, attributes)
+            if attributes.endswith("/") and tag not in VOID:
+                self.end(tag)
+        return found.end()
+
+    def add(self, text: str) -> None:
+        if text and not self.skipped:
+            text = unescape(text)
+            self.parts.append(text)
+            if self.in_link:
+                self.linked += len(text.strip())
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(self.open), text, self.linked, tuple(number for _, number in self.doubtful)))
+            _, path, doubt = self.open[-1]
+            self.blocks.append(Block(path, text, self.linked, doubt))
         self.parts, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.parts.append(" ")
-        if tag in VOID and tag != "hr":
+            self.add(" ")
+        if tag == "hr":
+            self.flush()
+        if tag in VOID:
             return
         if tag == "a":
-            self.links += 1
-        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
-        words = {w for name in names for w in re.split(r"[^a-z]+", name)}
+            self.in_link = True
+        names = {name for key, *values in ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role") for name in unescape("".join(values)).lower().split()}
+        in_article = any(self.counts[name] for name in ARTICLE)
         named = tag not in ("html", "body", *ARTICLE)
-        skip = tag in SKIPPED or named and bool(names & NEVER_ARTICLE) or tag == "header" and not {*ARTICLE} & {*self.open}
-        doubtful = tag == "form" or named and bool(words & SKIPPED_NAMES)
-        if tag in INLINE and not skip and not doubtful:
-            return
-        if not self.skipped:
+        skip = tag in SKIPPED or named and not names.isdisjoint(NEVER_ARTICLE) or tag == "header" and not in_article
+        if tag in INLINE:
+            if not skip:
+                return
+        else:
             self.flush()
-        if tag == "hr":
-            return
-        for ends, inside in ((("p",), ("p",)), (("li",), ("li", "p")), (("dt", "dd"), ("dt", "dd", "p")), (("td", "th"), ("td", "th", "p")), (("tr",), ("tr", "td", "th", "p"))):
-            if (tag in ends or ends == ("p",)) and tag not in INLINE:
-                while self.open and self.open[-1] in inside:
-                    self.leave()
-        self.open.append(tag)
+            self.end_implied(frozenset(["p"]))
+            for tags, inside in IMPLIED_ENDS:
+                if tag in tags:
+                    self.end_implied(inside)
+        _, path, doubt = self.open[-1]
+        if tag in INLINE or (path, tag) not in self.known or tag in ARTICLE:
+            self.known[path, tag] = len(self.tags)
+            self.tags.append(tag)
+            self.above.append(path)
+        if tag == "form" or named and not skip and marks_other_parts(names, in_article):
+            self.doubt_above.append(doubt)
+            doubt = len(self.doubt_above) - 1
+        self.open.append((tag, self.known[path, tag], doubt))
+        self.counts[tag] += 1
         if skip and not self.skipped:
-            self.skipped = len(self.open)
-        elif doubtful:
-            self.doubts += 1
-            self.doubtful.append((len(self.open), self.doubts))
-
-    def leave(self) -> None:
-        self.open.pop()
-        if self.skipped > len(self.open):
+            self.skipped = len(self.open) - 1
+
+    def end_implied(self, inside: frozenset[str]) -> None:
+        while self.open[-1][0] in inside:
+            self.leave()
+
+    def leave(self) -> str:
+        tag, _, _ = self.open.pop()
+        self.counts[tag] -= 1
+        if self.skipped >= len(self.open):
             self.skipped = 0
-        if self.doubtful and self.doubtful[-1][0] > len(self.open):
-            self.doubtful.pop()
+        return tag
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(0, self.links - 1)
-        if tag in self.open:
-            if not self.skipped:
+            self.in_link = False
+        if self.counts[tag]:
+            if tag not in INLINE:
                 self.flush()
-            while self.open[-1] != tag:
-                self.leave()
-            self.leave()
+            while self.leave() != tag:
+                pass
 
-    def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.parts.append(data)
-            if self.links:
-                self.linked += len(data.strip())
 
-
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[Block]) -> dict[int, float]:
     """How much each path looks like that of an article."""
-    sums: dict[tuple[str, ...], list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for block in blocks:
         total = sums.setdefault(block.path, [0, 0, 0])
         total[0] += len(block.text)
@@ -152,46 +247,72 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return {path: text * (1 + mark) for path, text, mark in zip(sums, smooth(lengths), smooth(marks))}
 
 
-def without_doubtful(blocks: list[Block]) -> list[Block]:
+def summed_upwards(own: Counter[int], above: list[int]) -> list[int]:
+    """The total of each element and all below it; elements have higher numbers than those above them."""
+    totals = [own[k] for k in range(len(above))]
+    for k in range(len(above) - 1, 0, -1):
+        totals[above[k]] += totals[k]
+    return totals
+
+
+def without_doubts(page: PageBlocks) -> list[Block]:
     """Leave out doubtful elements, unless the article is in them.
 
     It is not if the rest of the page has an element of ARTICLE or a path that
-    scores well.  Otherwise those around most of the text on the best path stay.
+    scores well.  Otherwise it is on the best path that has most of its text in one
+    doubtful element, or outside all of them; the elements around that text stay.
     """
-    sure = [b for b in blocks if not b.doubtful]
-    if len(sure) == len(blocks) or any(tag in ARTICLE for b in sure for tag in b.path):
+    blocks = page.blocks
+    sure = [b for b in blocks if not b.doubt]
+    if len(sure) == len(blocks):
         return sure
-    if sure and max(path_scores(sure).values()) >= THRESHOLD * max(path_scores(blocks).values()) > 0:
+    in_article = [False] * len(page.tags)
+    for path in range(1, len(page.tags)):
+        in_article[path] = in_article[page.above[path]] or page.tags[path] in ARTICLE
+    if any(in_article[b.path] for b in sure):
         return sure
-    kept: set[int] = set()
-    while any(not kept.issuperset(b.doubtful) for b in blocks):
-        scores = path_scores(blocks)
-        best = max(scores, key=scores.__getitem__)
-        held: Counter[int] = Counter()
-        for block in blocks:
-            if block.path == best:
-                held.update(dict.fromkeys(block.doubtful, len(block.text)))
-        whole = sum(len(b.text) for b in blocks if b.path == best)
-        kept |= {k for k, n in held.items() if 2 * n > whole and scores[best] > 0}
-        dropped = held.keys() - kept
-        if not dropped:
-            return [b for b in blocks if kept.issuperset(b.doubtful)]
-        blocks = [b for b in blocks if dropped.isdisjoint(b.doubtful)]
-    return blocks
-
-
-def article_of(blocks: list[Block]) -> tuple[str, ...]:
-    """The path of the element that holds the article: the innermost of ARTICLE around the best path, or what good paths share."""
     scores = path_scores(blocks)
+    if sure and max(path_scores(sure).values()) >= THRESHOLD * max(scores.values()) > 0:
+        return sure
+    outermost = [0] * len(page.doubt_above)
+    for k in range(1, len(outermost)):
+        outermost[k] = outermost[page.doubt_above[k]] or k
+    on_path: dict[int, list[Block]] = {}
+    for block in blocks:
+        on_path.setdefault(block.path, []).append(block)
+    for path in sorted(scores, key=scores.__getitem__, reverse=True):
+        whole, held = 0, Counter()
+        for block in on_path[path]:
+            whole += len(block.text)
+            held[outermost[block.doubt]] += len(block.text)
+        if scores[path] > 0 and 2 * max(held.values()) > whole:
+            own: Counter[int] = Counter()
+            for block in on_path[path]:
+                own[block.doubt] += len(block.text)
+            totals = summed_upwards(own, page.doubt_above)
+            return [b for b in blocks if not b.doubt or 2 * totals[b.doubt] > whole]
+    return sure
+
+
+def article_of(page: PageBlocks, scores: dict[int, float]) -> int:
+    """The path of the element that holds the article.
+
+    Paths above the threshold select it: it is the innermost element around all of
+    them.  If the best one is in an element of ARTICLE, that is taken instead, the
+    innermost first: it also has the title, and leaves out other articles.
+    """
     best = max(scores, key=scores.__getitem__)
-    for k in range(len(best), 0, -1):
-        if best[k - 1] in ARTICLE:
-            return best[:k]
-    chosen = [path for path, score in scores.items() if score >= THRESHOLD * scores[best]]
-    shared = 0
-    while all(len(path) > shared + 1 and path[shared] == best[shared] for path in chosen):
-        shared += 1
-    return best[:shared]
+    path = best
+    while path:
+        if page.tags[path] in ARTICLE:
+            return path
+        path = page.above[path]
+    chosen = Counter(page.above[path] for path, score in scores.items() if score >= THRESHOLD * scores[best])
+    totals = summed_upwards(chosen, page.above)
+    path = page.above[best]
+    while totals[path] < totals[0]:
+        path = page.above[path]
+    return path
 
 
 def main_text(html: str | None) -> str:
@@ -200,28 +321,28 @@ def main_text(html: str | None) -> str:
     An ``article`` element is taken whole.  Elsewhere, paths of links are left out
     before the first and after the last block of text, except headings right above it.
     """
-    page = PageBlocks()
-    page.feed(html or "")
-    page.close()
-    if not page.skipped:
-        page.flush()
-    blocks = without_doubtful(page.blocks)
+    page = PageBlocks(html or "")
+    blocks = without_doubts(page)
     if not blocks:
         return ""
-    top = article_of(blocks)
-    inside = [b for b in blocks if b.path[: len(top)] == top]
-    if top and top[-1] == "article":
+    top = article_of(page, path_scores(blocks))
+    within = [path == top for path in range(len(page.tags))]
+    for path in range(1, len(within)):
+        within[path] |= within[page.above[path]]
+    inside = [b for b in blocks if within[b.path]]
+    if page.tags[top] == "article":
         return "\n".join(b.text for b in inside)
-    linked: dict[tuple[str, ...], list[int]] = {}
+    linked: dict[int, list[int]] = {}
     for block in inside:
         total = linked.setdefault(block.path, [0, 0])
         total[0] += block.linked
         total[1] += len(block.text)
     scores = path_scores(inside)
+    least = THRESHOLD * max(scores.values())
     plain = [linked[b.path][0] <= LINK_SHARE * linked[b.path][1] for b in inside]
-    good = [k for k, b in enumerate(inside) if plain[k] and scores[b.path] >= THRESHOLD * max(scores.values())]
+    good = [k for k, b in enumerate(inside) if plain[k] and scores[b.path] >= least]
     first, last = (good[0], good[-1]) if good else (0, -1)
-    while first > 0 and {*HEADINGS} & {*inside[first - 1].path[-1:]}:
+    while first > 0 and page.tags[inside[first - 1].path] in HEADINGS:
         first -= 1
     return "\n".join(b.text for k, b in enumerate(inside) if plain[k] or first <= k <= last)
 

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -239,3 +240,27 @@ def test_main_text_keeps_links_between_paragraphs(tag):
 def test_main_text_is_the_innermost_article():
     teasers = "<section class=more><p>Another story, in short.</p></section>"
     assert html_text.main_text(f"<body><main><article>{ARTICLE_HTML}</article>{teasers}</main></body>") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article><div class='entry-header'><h1>The title</h1></div>{ARTICLE_HTML}</article>", "The title\n" + ARTICLE_TEXT),
+        (f"<div class='market-share'>{ARTICLE_HTML}</div><div class='site-footer'>Foot, of the page.</div>", ARTICLE_TEXT),
+        ("<article><p>See the <span class='ad-rate'>price</span> here.</p></article>", "See the price here."),
+        ("<article><p>See the <span class='ad'>offer</span> price.</p></article>", "See the price."),
+        (f"<article>{ARTICLE_HTML}</article><article><p>A teaser, short.</p></article><article><p>One more, too.</p></article>", ARTICLE_TEXT),
+        (f"<article>{ARTICLE_HTML}<div class='ads'><p>Buy, now.</p></div><div class='newsletter'>Subscribe.</div></article>", ARTICLE_TEXT),
+        ("<p>1 < 2 &amp; 3 &lt; 4, so.</p><!-- <p>no</p> --><script>if (a < b) '<p>no, no.</p>'</script>", "1 < 2 & 3 < 4, so."),
+    ],
+)
+def test_main_text_tells_names_and_articles_apart(page, text):
+    assert html_text.main_text(f"<body>{page}</body>") == text
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<a ", "<div class='ad-box'>x", "<!--", "<p title=\"a>", "<div class='menu'><p>a, b", "<", "</p>", "<script>"])
+def test_main_text_of_deep_and_broken_pages_takes_seconds(piece):
+    """The pages are broken on purpose."""
+    start = time.monotonic()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 30
