@@ -29,7 +29,6 @@ CLASSIFIER_ROWS = 40_000
 
 #: A term is in the lexicon if at least so many labelled documents with it are toxic, and this share of them.
 LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.8
-LEXICON_SIZE = 4000
 
 #: Word beginnings of these lengths are patterns; they catch inflected and compound forms.
 PATTERN_LENGTHS = (4, 5, 6)
@@ -56,18 +55,20 @@ class Classifier(NamedTuple):
 def mine_lexicon(labelled: DataFrame) -> list[str]:
     """Terms that mark toxic documents, out of ``text`` and ``toxic`` (0 or 1).
 
-    A pattern is written with a star at its end.  Near copies count once, or any
-    word of a much copied toxic document would be in the lexicon: they mostly
-    agree in the least hash of their long words.
+    A pattern is written with a star at its end.  The terms of every document
+    count, but those that near copies share count once, or any word of a much copied
+    toxic document would be in the lexicon.  Near copies mostly agree in the least
+    of two independent hashes of their long words, which other texts hardly do.  The bound on labelled documents bounds the lexicon.
     """
     words = F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.regexp_replace(w, STRIPPED, ""))
     forms = F.flatten(F.transform(F.array_distinct(words), lambda w: F.array(w, *(F.when(F.length(w) > k, F.concat(F.left(w, F.lit(k)), F.lit("*"))) for k in PATTERN_LENGTHS))))
     long = F.filter(words, lambda w: F.length(w) >= LONG_WORD)
-    labelled = labelled.withColumn("least", F.coalesce(F.array_min(F.transform(long, lambda w: F.xxhash64(w))), F.xxhash64("text"))).dropDuplicates(["least"])
-    terms = labelled.select("toxic", F.explode(F.array_distinct(forms)).alias("term")).filter("term != ''")
+    least = [F.coalesce(F.array_min(F.transform(long, lambda w, seed=seed: F.xxhash64(w, F.lit(seed)))), F.xxhash64("text")) for seed in (1, 2)]
+    labelled = labelled.withColumn("least", F.struct(*least))
+    terms = labelled.select("toxic", "least", F.explode(F.array_distinct(forms)).alias("term")).filter("term != ''").distinct()
     counted = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     chosen = counted.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
-    return [r.term for r in chosen.orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE).collect()]
+    return [r.term for r in chosen.orderBy(F.desc("toxic"), "term").collect()]
 
 
 def voter_of(place: int, term: str) -> int:
@@ -78,9 +79,9 @@ def voter_of(place: int, term: str) -> int:
 
 
 def cast_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
-    """Replace ``text`` by ``terms``, the lexicon's terms in it, and ``votes``, a bit for each voter."""
-    columns = [c for c in docs.columns if c not in ("text", "terms", "votes")]
-    schema = widened(docs.select(columns), "terms array<int>, votes int")
+    """Replace ``text`` by ``_terms``, the lexicon's terms in it, and ``_votes``, a bit for each voter."""
+    columns = [c for c in docs.columns if c not in ("text", "_terms", "_votes")]
+    schema = widened(docs.select(columns), "_terms array<int>, _votes int")
     places = {term: k for k, term in enumerate(lexicon)}
     bits = np.array([1 << voter_of(k, term) for term, k in places.items()], np.int64)
 
@@ -137,9 +138,14 @@ def label_model(votes: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarr
     return posterior
 
 
+def flattened(terms: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Each term of a column of lists, with the place of its row."""
+    return np.repeat(np.arange(len(terms)), terms.map(len).to_numpy(np.int64)), np.concatenate([np.zeros(0, np.int64), *terms]).astype(np.int64)
+
+
 def fit_classifier(sample: pd.DataFrame, n_terms: int) -> Classifier:
     """Logistic regression of ``target`` on the terms and votes of some documents."""
-    row, term = np.repeat(np.arange(len(sample)), sample.terms.map(len)), np.concatenate([np.zeros(0, np.int64), *sample.terms]).astype(np.int64)
+    row, term = flattened(sample.terms)
     x, target = spread(sample.votes.to_numpy(np.int64)), sample.target.to_numpy()
     terms, votes, bias = np.zeros(n_terms), np.zeros(VOTERS), -3.0
     rate = 4.0 / (1 + VOTERS)
@@ -171,17 +177,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: str | None = No
 
     voted = cut_lineage(cast_votes(docs, lexicon))
     taught = voted.filter(~F.col(held_out)) if held_out else voted
-    patterns = taught.groupBy("votes").count().toPandas()  # 2 ** VOTERS rows at most
+    patterns = taught.groupBy(F.col("_votes").alias("votes")).count().toPandas()  # 2 ** VOTERS rows at most
     posterior = dict(zip(patterns.votes, label_model(patterns.votes.to_numpy(np.int64), patterns["count"].to_numpy(float), known.toxic / known.n)))
-    sample = taught.filter(part < 1e6 * CLASSIFIER_ROWS / patterns["count"].sum()).select("terms", "votes").toPandas()
+    sample = taught.filter(part < 1e6 * CLASSIFIER_ROWS / patterns["count"].sum()).select(F.col("_terms").alias("terms"), F.col("_votes").alias("votes")).toPandas()
     classifier = fit_classifier(sample.assign(target=sample.votes.map(posterior)), len(lexicon))
 
     @F.pandas_udf("double")
     def score(terms: pd.Series, votes: pd.Series) -> pd.Series:
-        summed = terms.map(lambda found: classifier.terms[found].sum())
-        return 1 / (1 + np.exp(-(classifier.bias + spread(votes.to_numpy(np.int64)) @ classifier.votes + summed)))
+        row, term = flattened(terms)
+        summed = np.bincount(row, classifier.terms[term], len(terms))
+        return pd.Series(1 / (1 + np.exp(-(classifier.bias + spread(votes.to_numpy(np.int64)) @ classifier.votes + summed))))
 
-    return voted.withColumn("score", score("terms", "votes")).drop("terms", "votes")
+    return voted.withColumn("score", score("_terms", "_votes")).drop("_terms", "_votes")
 
 
 #: Documents with at least this score count as toxic.
