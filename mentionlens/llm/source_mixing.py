@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlens.session import cut_lineage
+
 #: Without given weights, a source weighs its number of documents to this power.
 FLATTENING = 0.7
 
 #: A larger mean is the sum of several draws, whose distributions still fit a double.
 LARGEST_MEAN = 16.0
 
+#: The rates of so many sources at most are sent to every executor.
+BROADCAST_SOURCES = 100_000
+
 #: Terms of the cumulative distribution; at LARGEST_MEAN the rest is below 1e-15.
 TERMS = 64
 
@@ -62,10 +67,12 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     document.  The mix has about as many rows as ``docs``; a document can come
     several times or not at all.  Rows that repeat a key repeat alike.
     """
-    rates = repetition_rates(docs, weights, source)
+    rates = cut_lineage(repetition_rates(docs, weights, source).toDF("_source", "_rate"))
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     columns = [c for c in docs.columns if c != "copy"]
-    joined = docs.join(rates.withColumnRenamed("source", "_source"), F.col(source).eqNullSafe(F.col("_source")))
-    copies = joined.withColumn("_copies", poisson(F.col("rate"), F.col(key), F.lit(seed))).filter("_copies > 0")
+    joined = docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
+    copies = joined.withColumn("_copies", poisson(F.col("_rate"), F.col(key), F.lit(seed))).filter("_copies > 0")
     repeated = copies.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
     order = F.xxhash64(key, "copy", F.lit(seed + 1))
     return repeated.repartition(order).sortWithinPartitions(order)
