@@ -126,8 +126,9 @@ def best_labels(words: Pieces, scores: np.ndarray) -> np.ndarray:
     order = np.argsort(-counts, kind="stable")
     starts, alive = words.starts[:-1][order], np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
     total = np.zeros((len(order), k))
-    came_from = np.zeros((len(words.codes), k), np.int8)
-    own = np.arange(k, dtype=np.int8)
+    number = np.min_scalar_type(k)  # the smallest type that holds every language
+    came_from = np.zeros((len(words.codes), k), number)
+    own = np.arange(k, dtype=number)
     for step, n in enumerate(alive):
         at, before = starts[:n] + step, total[:n]
         top = before.argmax(1)
@@ -135,8 +136,8 @@ def best_labels(words: Pieces, scores: np.ndarray) -> np.ndarray:
         stay = before >= switched
         came_from[at] = np.where(stay, own, top[:, None])
         total[:n] = np.where(stay, before, switched) + scores[words.codes[at]]
-    labels = np.zeros(len(words.codes), np.int8)
-    now = total.argmax(1).astype(np.int8)
+    labels = np.zeros(len(words.codes), number)
+    now = total.argmax(1).astype(number)
     for step in range(len(alive) - 1, -1, -1):
         at = starts[: alive[step]] + step
         labels[at] = now[: alive[step]]

@@ -75,13 +75,13 @@ def propagate(blocks: DataFrame, quotas: list[int]) -> DataFrame:
 
 
 def numbered(rows: DataFrame, group: str, order: str, total: int) -> DataFrame:
-    """Add ``rank``: gapless from 0 within each group, however large it is."""
+    """Add ``_rank``: gapless from 0 within each group, however large it is."""
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(order), F.lit(total // ROWS_SORTED + 1)))
     parts = rows.groupBy(group, "_part").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")
     within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order)) - 1
     ranked = rows.withColumn("_within", within).join(parts.withColumn("_before", before).drop("_n"), [group, "_part"])
-    return ranked.withColumn("rank", F.col("_before") + F.col("_within")).drop("_part", "_before", "_within")
+    return ranked.withColumn("_rank", F.col("_before") + F.col("_within")).drop("_part", "_before", "_within")
 
 
 def shard_documents(docs: DataFrame, link: Column, key: str = "doc_id", n_shards: int = 8) -> DataFrame:
@@ -101,8 +101,8 @@ def shard_documents(docs: DataFrame, link: Column, key: str = "doc_id", n_shards
     blocks = rows.filter("_link is not null").groupBy(F.col("_link").alias("link"), F.col("_cell").alias("cell")).agg(F.count("*").alias("n"))
     blocks = blocks.withColumn("all", F.sum("n").over(Window.partitionBy("link"))).filter("all > 1")
     moved = propagate(blocks.select("link", "cell", "n", (F.col("cell") % n_shards).alias("shard")), quotas)
-    placed = rows.join(moved, (F.col("_link") == F.col("link")) & (F.col("_cell") == F.col("cell")), "left")
-    placed = numbered(placed.select(*columns, F.coalesce("shard", F.lit(n_shards)).alias("_home")), "_home", key, total)
+    placed = rows.join(moved.toDF("_link", "_cell", "_shard"), ["_link", "_cell"], "left")
+    placed = numbered(placed.select(*columns, F.coalesce("_shard", F.lit(n_shards)).alias("_home")), "_home", key, total)
     placed = cut_lineage(placed)
 
     # rows without links, and those beyond a quota, fill the free slots in turn
@@ -115,7 +115,7 @@ def shard_documents(docs: DataFrame, link: Column, key: str = "doc_id", n_shards
     def of(values: list[int], shard: Column) -> Column:
         return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), shard + 1)
 
-    home, rank = F.col("_home"), F.col("rank")
+    home, rank = F.col("_home"), F.col("_rank")
     stays = (home < n_shards) & (rank < of([*stay, 0], home))
     turn = F.when(home == n_shards, rank).otherwise(rank - of([*stay, 0], home) + of([*first_over, 0], home))
     fills = sum(((F.col("_turn") >= free_before[k]).cast("int") for k in range(1, n_shards)), F.lit(0))

@@ -204,6 +204,33 @@ def test_toxicity_on_held_out_rows(spark, odd):
     assert toxicity.score_toxicity(odd, docs.select("doc_id", "toxic").limit(0)).filter("score = 0").count() == odd.count()
 
 
+def test_lexicon_counts_near_copies_once_and_other_texts_each(spark):
+    plain = made_up_words(4, 400, "abcdefghij")
+    copied = " ".join([*plain[:60], "extraordinarily", "unmistakably", "grobian"])
+    rows = [(f"{copied} {word}", 1) for word in plain[60:90]]
+    rows += [(" ".join([*plain[9 * i : 9 * i + 9], *(f"longest{i}{letter * 5}" for letter in "abcdef"), "extraordinarily", "mudlark"]), 1) for i in range(8)]
+    lexicon = toxicity.mine_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "mudlark" in lexicon and "grobian" not in lexicon
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = "link cell rank rate terms votes n source_".split()
+    docs = spark.createDataFrame([(i, f"text {i % 3}", "s", *names) for i in range(9)], ["doc_id", "text", "source", *names])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    for found in (sharding.shard_documents(docs, F.col("text")), source_mixing.mix_sources(docs), toxicity.score_toxicity(docs, labels)):
+        rows = found.select(names).collect()
+        assert rows and all(list(r) == names for r in rows)
+
+
+def test_more_languages_than_a_byte_holds(spark):
+    letters = [chr(0x4E00 + 40 * k) for k in range(300)]
+    rows = [(k, " ".join([letter * 3] * 40), f"l{k:03}") for k, letter in enumerate(letters)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn_languages(docs)
+    found = language_id.identify_languages(docs, model).collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 290
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class='menu'><a href='/'>Home</a></div>"
