@@ -169,3 +169,14 @@ def label_relative_periods(df: DataFrame, col: str, as_of: datetime) -> DataFram
         (F.trunc(d, "month") == F.add_months(F.trunc(today, "month"), -1)).alias("is_last_month"),
         F.date_format(d, "MMMM").alias("month_name"),
     )
+
+
+def label_upcoming_periods(df: DataFrame, col: str, planned_from: date) -> DataFrame:
+    """How many Monday weeks and months ahead of a planning date each date is
+    (boundaries crossed), with next-week and next-month flags; earlier dates are left out."""
+    start, d = F.lit(planned_from), F.col(col)
+    weeks = (F.datediff(monday_on_or_before(d), monday_on_or_before(start)) / 7).cast("int")
+    months = ((F.year(d) - F.year(start)) * 12 + F.month(d) - F.month(start)).cast("int")
+    return df.where(d >= start).select(
+        col, weeks.alias("weeks_away"), months.alias("months_away"), (weeks == 1).alias("is_next_week"), (months == 1).alias("is_next_month"),
+        F.month(d).alias("month_number"), F.date_format(d, "MMMM").alias("month_name"))

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlens.functions.columns import DEC, ratio
+from mentionlens.functions.columns import DEC, ratio, round_half_away
 from mentionlens.operators.common import attach_scalars
 
 
@@ -27,6 +27,11 @@ def check_expression(df: DataFrame, expression: str | Column, where=None) -> Dat
     return _where(df, where).where(~F.coalesce(e, F.lit(True)))
 
 
+def check_aggregates(df: DataFrame, group_by: list[str], aggregates: dict[str, Column], expression: str | Column) -> DataFrame:
+    """Groups whose named aggregates do not satisfy the expression over them (NULL passes)."""
+    return check_expression(df.groupBy(*group_by).agg(*(c.alias(name) for name, c in aggregates.items())), expression)
+
+
 def check_between(df: DataFrame, col: str, low=None, high=None, strict: bool = False, where=None) -> DataFrame:
     """Rows outside [low, high] (or the open interval when strict); NULL passes."""
     if low is None and high is None:
@@ -69,19 +74,24 @@ def check_unique(df: DataFrame, cols: list[str], ignore_row_if: str = "all_value
 
 def check_monotonic(df: DataFrame, col: str, group_by: list[str] | None = None, step=1,
                     increasing: bool = True, strict: bool = True, buckets: int = 1024,
-                    order_by: str | None = None) -> DataFrame:
+                    order_by: str | list[str] | None = None) -> DataFrame:
     """Rows that do not move from the previous row of their group by the
     required step (or, without a step, in the required direction).
 
-    Rows follow each other by ``order_by``, a number, or else by ``col`` itself
-    in the required direction.
+    Rows follow each other by ``order_by``, or else by ``col`` itself in the
+    required direction.  Within groups, ``order_by`` may be of any type or name
+    several columns; without groups it is a number.  A row passes if its value or
+    that of the row directly before is NULL.
 
     Without groups the table is cut into ``buckets`` ranges of the order
     column: rows are compared inside their range, and each range's first row
     with the last value of the previous non-empty range (a table of range
     edges, one row per range), so no single task holds the whole table.
     """
-    order = F.col(order_by) if order_by else F.col(col) if increasing else -F.col(col)
+    if isinstance(order_by, list):
+        order = F.struct(*order_by)
+    else:
+        order = F.col(order_by) if order_by else F.col(col) if increasing else -F.col(col)
     df = df.withColumn("_order", order)
     if group_by:
         w = Window.partitionBy(*group_by).orderBy("_order")
@@ -205,6 +215,13 @@ def check_column_sums(df: DataFrame, cols: list[str], total: str, group_by: list
     return out.where(~F.col("category_total").eqNullSafe(F.col("content_total")))
 
 
+def check_column_total(df: DataFrame, col: str, total: float, group_by: list[str], places: int = 2) -> DataFrame:
+    """Groups whose column total, rounded, is not the given constant, with their rows."""
+    found = df.groupBy(*group_by).agg(
+        F.count(F.lit(1)).alias("row_count"), round_half_away(F.sum(F.col(col).cast(DEC)), places).alias("column_total"))
+    return found.where(~F.col("column_total").eqNullSafe(F.lit(float(total))))
+
+
 def check_distinct_within_row(df: DataFrame, cols: list[str],
                               ignore_row_if: str = "all_values_are_missing") -> DataFrame:
     """Rows whose chosen columns are not all different.  Skipped rows are
@@ -274,6 +291,18 @@ def check_cardinality(df: DataFrame, col: str, low=None, high=None) -> DataFrame
                     ratio("distinct_values", "non_null_rows").alias("unique_ratio"), ok.alias("passed"))
 
 
+def check_unique_ratio(df: DataFrame, col: str, low: float = 0.0, high: float = 1.0, group_by: list[str] | None = None) -> DataFrame:
+    """Groups whose share of distinct values in all rows lies outside the bounds.
+
+    Values are counted per group and then summed, so a hot group is spread by value.
+    """
+    keys = group_by or []
+    values = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    found = values.groupBy(*keys).agg(F.count(col).alias("distinct_values"), F.sum("_n").alias("row_count"))
+    found = found.withColumn("unique_ratio", ratio("distinct_values", "row_count"))
+    return found.where(~F.col("unique_ratio").between(low, high))
+
+
 def check_domain(df: DataFrame, col: str, values: list, relation: str = "subset") -> DataFrame:
     """Distinct values against a set.  subset: values outside the set (NULL
     fails) with their row counts; superset: set members never seen; equal:
@@ -401,11 +430,12 @@ def check_moving_outliers(df: DataFrame, value: str, ts: str, group_by: list[str
 
 
 def check_time_gaps(df: DataFrame, col: str, part: str = "day", interval: int = 1, start=None,
-                    end=None) -> DataFrame:
+                    end=None, keep: str | Column | None = None) -> DataFrame:
     """Periods (days, weeks or months; or buckets of ``interval`` periods
     counted from the start) from the first date up to the last, end
     excluded, that hold no rows; each is reported by its first day.  Bounds
-    default to the data's dates."""
+    default to the data's dates.  With ``keep``, a condition on
+    ``missing_date``, other gaps are accepted."""
     from mentionlens.operators.calendars import day_range
 
     bounds = df.agg(F.min(F.col(col).cast("date")).alias("lo"), F.max(F.col(col).cast("date")).alias("hi")).first()
@@ -428,7 +458,7 @@ def check_time_gaps(df: DataFrame, col: str, part: str = "day", interval: int =
     spine = (day_range(spark, lo, hi).select(period_of(F.col("date_day")).alias("_p"), "date_day")
              .groupBy("_p").agg(F.min("date_day").alias("missing_date")))
     seen = df.where(d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))).select(period_of(d).alias("_p")).distinct()
-    return spine.join(seen, "_p", "left_anti").select("missing_date")
+    return _where(spine.join(seen, "_p", "left_anti").select("missing_date"), keep)
 
 
 def check_freshness(df: DataFrame, ts: str, as_of: datetime, max_hours: float = 24.0,

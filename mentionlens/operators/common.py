@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionlens.session import cut_lineage
+
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first by ``order``.
@@ -119,3 +121,19 @@ def rolling_by_time(df: DataFrame, group_col: str, ts_col: str, id_col: str, val
              .where(~F.col("_carried"))
              .select(group_col, "_bkt", id_col, avg_col, change_col))
     return null_safe_join(base, feats, [group_col, "_bkt", id_col], "left").drop("_bkt")
+
+
+def count_smaller(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add the number of rows with a smaller value; NULL is smaller than any value.
+
+    Rows are counted per value and the values sorted in ranges, so no task sorts
+    them all: a value has the totals of earlier ranges and those within its own before it.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(F.col(value).asc_nulls_first())
+    counts = cut_lineage(counts.withColumn("_range", F.spark_partition_id()))  # ranges may differ in another run
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_all"))  # one row for each task of the sort
+    ranges = ranges.select("_range", F.coalesce(F.sum("_all").over(Window.orderBy("_range").rowsBetween(*earlier)), F.lit(0)).alias("_before"))
+    within = F.coalesce(F.sum("_n").over(Window.partitionBy("_range").orderBy(F.col(value).asc_nulls_first()).rowsBetween(*earlier)), F.lit(0))
+    ranks = counts.withColumn("_within", within).join(F.broadcast(ranges), "_range").select(value, (F.col("_before") + F.col("_within")).alias(out))
+    return null_safe_join(df, ranks, [value])

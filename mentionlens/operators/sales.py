@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.columns import DEC, exact_mean, round_half_away
+from mentionlens.operators.common import attach_scalars, count_smaller
 
 # Raw export column -> bronze column, in the export's order.
 BRONZE_NAMES = [
@@ -111,3 +112,38 @@ def revenue_by(lines: DataFrame, dimension: str, value: str = "SALES", k: int |
     )
     ordered = agg.orderBy(F.col("revenue").desc_nulls_last(), F.col(dimension).asc_nulls_last())
     return ordered.limit(k) if k else ordered
+
+
+def customer_segments(sales: DataFrame) -> DataFrame:
+    """Each customer's last sale, number of sales and revenue, scored from 1 to 5 against all customers.
+
+    A score says how many fifths of the customers have a smaller value, so equal
+    customers score alike.  ``segment`` joins the three digits.  Returns lower both
+    revenue and count.
+    """
+    revenue = F.coalesce(F.sum(F.col("total_amount").cast(DEC)), F.lit(0).cast(DEC))
+    found = sales.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_sale"), F.count(F.lit(1)).alias("sales_count"), round_half_away(revenue, 2).alias("revenue"))
+    found = attach_scalars(found, found.agg(F.count(F.lit(1)).alias("_customers")))
+    scores = {"recency_score": "last_sale", "frequency_score": "sales_count", "revenue_score": "revenue"}
+    for score, value in scores.items():
+        found = count_smaller(found, value, "_smaller").withColumn(score, F.expr("int(1 + 5 * _smaller div _customers)")).drop("_smaller")
+    return found.drop("_customers").withColumn("segment", F.concat(*scores))
+
+
+def promotion_effect(daily: DataFrame) -> DataFrame:
+    """Per SKU and region: mean sales with and without a promotion, the uplift, the mean discount and the latest known stock."""
+    promoted, regular = F.col("promo_flag") == 1, F.col("promo_flag") == 0
+    newest = F.max(F.when(F.col("stock_on_hand").isNotNull(), F.struct("order_date", "order_id", "stock_on_hand")))
+    region = F.upper(F.regexp_replace("region", r"^\s+|\s+$", ""))
+    found = daily.groupBy("sku_id", region.alias("region")).agg(
+        F.count_if(promoted).alias("promo_orders"),
+        F.count_if(regular).alias("regular_orders"),
+        exact_mean(F.when(promoted, F.col("sales"))).alias("avg_promo_sales"),
+        exact_mean(F.when(regular, F.col("sales"))).alias("avg_regular_sales"),
+        exact_mean(F.when(promoted, F.col("discount"))).alias("avg_discount"),
+        newest["stock_on_hand"].alias("stock_left"),
+    )
+    uplift = F.expr("try_divide((avg_promo_sales - avg_regular_sales) * 100, avg_regular_sales)")
+    return found.select(
+        "sku_id", "region", "promo_orders", "regular_orders", "avg_promo_sales", "avg_regular_sales", uplift.alias("uplift_pct"), "avg_discount", "stock_left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +66,8 @@ def run_label_relative_periods(spark: SparkSession, data_dir: str, as_of: dateti
     return ca.label_relative_periods(dates, "sale_date", as_of)
 
 
+def run_label_upcoming_periods(spark: SparkSession, data_dir: str, planned_from: date = date(2025, 7, 1)) -> DataFrame:
+    """Sale dates from the planning date on, by how far ahead they are."""
+    prepare(spark)
+    dates = read_table(spark, data_dir, "sales_feed").select("sale_date").distinct()
+    return ca.label_upcoming_periods(dates, "sale_date", planned_from)

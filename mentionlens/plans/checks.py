@@ -4,12 +4,14 @@ its violations (an empty result means the expectation holds)."""
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlens.functions.columns import DEC, round_half_away
 from mentionlens.operators import checks as ck
-from mentionlens.plans.sentiment import AS_OF, daily_mart, event_fact
+from mentionlens.plans.sentiment import AS_OF, daily_mart, event_fact, run_share_of_voice
 from mentionlens.session import prepare
 from mentionlens.sources.tables import read_table
 
@@ -196,3 +198,63 @@ def run_check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS
     df = read_table(spark, data_dir, "news_articles")
     return ck.check_freshness(df, "published_at", as_of, 24.0, ["publication"]).select(
         "publication", "newest", "age_hours", "badge", "passed")
+
+
+#: Each landed table's column that says how recent its rows are.
+FEED_TIMES = {
+    "forum_posts": "ingested_at",
+    "news_articles": "ingested_at",
+    "post_payloads": "fetched_at",
+    "news_responses": "fetched_at",
+    "order_lines": "ORDERDATE",
+    "sales_feed": "delivered_at",
+    "sku_daily_sales": "order_date",
+}
+
+
+def run_check_feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every landed table must have data from the last week; an empty one fails."""
+    prepare(spark)
+    found = [
+        ck.check_freshness(read_table(spark, data_dir, table).select(F.col(time).cast("timestamp_ntz").alias("at")), "at", as_of, 7 * 24.0)
+        .select(F.lit(table).alias("table_name"), "newest", "passed")
+        for table, time in FEED_TIMES.items()
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def run_check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order's recorded sales must cover its quantities times prices."""
+    prepare(spark)
+    totals = {
+        "sales_total": round_half_away(F.sum(F.col("SALES").cast(DEC)), 2),
+        "priced_total": round_half_away(F.sum((F.col("QUANTITYORDERED") * F.col("PRICEEACH")).cast(DEC)), 2),
+    }
+    return ck.check_aggregates(read_table(spark, data_dir, "order_lines"), ["ORDERNUMBER"], totals, "sales_total >= priced_total")
+
+
+def run_check_falling_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between sales, a SKU's stock in a region must not rise; rises show restocking or miscounts."""
+    prepare(spark)
+    df = read_table(spark, data_dir, "sku_daily_sales")
+    found = ck.check_monotonic(df, "stock_on_hand", ["sku_id", "region"], None, increasing=False, strict=False, order_by=["order_date", "order_id"])
+    return found.select("order_id", "sku_id", "region", "order_date", "stock_on_hand", F.col("previous_value").alias("previous_stock"))
+
+
+def run_check_search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand search must bring mostly posts that it hasn't returned before."""
+    prepare(spark)
+    found = ck.check_unique_ratio(read_table(spark, data_dir, "post_payloads"), "id", 0.9, 1.0, ["query"])
+    return found.select("query", F.col("distinct_values").alias("distinct_ids"), "row_count", "unique_ratio")
+
+
+def run_check_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published shares of voice within each parent company must total 100."""
+    found = ck.check_column_total(run_share_of_voice(spark, data_dir), "share_within_parent", 100, ["parent_company"])
+    return found.select("parent_company", F.col("row_count").alias("brand_rows"), F.col("column_total").alias("share_total"))
+
+
+def run_check_weekday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Monday to Friday between the first and the last order must have an order."""
+    prepare(spark)
+    return ck.check_time_gaps(read_table(spark, data_dir, "order_lines"), "ORDERDATE", keep="weekday(missing_date) < 5")

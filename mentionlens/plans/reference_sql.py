@@ -130,6 +130,15 @@ STATEMENTS = {
     "brand_co_mentions": "brand_co_mentions",
     "restate_sales": "latest_sales",
     "revenue_restatements": "revenue_restatements",
+    "customer_segments": "customer_segments",
+    "promotion_effect": "promotion_effect",
+    "label_upcoming_periods": "upcoming_periods",
+    "check_feed_freshness": "feed_freshness",
+    "check_order_totals": "uncovered_orders",
+    "check_falling_stock": "stock_rises",
+    "check_search_yield": "repeating_searches",
+    "check_share_totals": "parent_share_totals",
+    "check_weekday_gaps": "weekdays_without_orders",
 }
 
 

@@ -204,6 +204,20 @@ def run_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.revenue_restatements(read_table(spark, data_dir, "sales_feed"))
 
 
+def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers bought recently, often and for much; the segment table is stored."""
+    prepare(spark)
+    table = job_dir(spark, "customer_segments", data_dir)
+    replace_table(sa.customer_segments(sa.latest_sales(read_table(spark, data_dir, "sales_feed"))), table)
+    return read_stored(spark, table)
+
+
+def run_promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promotions change the sales of each SKU in each region."""
+    prepare(spark)
+    return sa.promotion_effect(read_table(spark, data_dir, "sku_daily_sales"))
+
+
 def run_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly quantity and revenue per product from the staged sales, stored."""
     prepare(spark)
