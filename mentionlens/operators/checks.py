@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.columns import DEC, ratio, round_half_away
-from mentionlens.operators.common import attach_scalars
+from mentionlens.operators.common import attach_scalars, exact_quantiles
 
 
 def _where(df: DataFrame, where: str | Column | None) -> DataFrame:
@@ -264,10 +264,13 @@ def check_quantile(df: DataFrame, col: str, q: float, low=None, high=None, group
                    approximate: bool = False, value_col: str = "quantile_value") -> DataFrame:
     """Groups whose exact continuous quantile (linear interpolation) lies
     outside the bounds; ``approximate`` uses a mergeable sketch instead."""
-    c = F.col(col)
-    est = F.percentile_approx(c, q, 10000).cast("double") if approximate else F.percentile(c, q)
-    g = (df.where(c.isNotNull()).groupBy(*(group_by or []))
-         .agg(F.count(F.lit(1)).alias("row_count"), est.alias(value_col)))
+    keys = group_by or []
+    if approximate:
+        c = F.col(col)
+        g = df.where(c.isNotNull()).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("row_count"), F.percentile_approx(c, q, 10000).cast("double").alias(value_col))
+    else:
+        g = exact_quantiles(df, col, [q], keys, "_q").select(*keys, "row_count", F.col("_q")[0].alias(value_col))
     v = F.col(value_col)
     bad = F.lit(False)
     if low is not None:

@@ -44,83 +44,97 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(scalars))
 
 
+def sort_into_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """Store the rows cut into ranges of ``order``; ``_range`` numbers the ranges in that order.
+
+    However often a group occurs, its rows spread over as many ranges as they fill.
+    The result is stored because another run of the same sort may cut elsewhere.
+    """
+    return cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def add_rows_before(ranges: DataFrame, keys: list[str], size: str, out: str) -> DataFrame:
+    """Add to each (group, range) the rows of the same group in earlier ranges."""
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.withColumn(out, F.coalesce(F.sum(size).over(earlier), F.lit(0)))
+
+
 def positions_in_groups(df: DataFrame, group_col: str, value_col: str, id_col: str,
-                        out_col: str, descending: bool = True, buckets_hex: int = 3) -> DataFrame:
-    """Exact 1-based row number within ``group_col`` ordered by ``value_col``
-    (NULLs last) and then ``id_col`` ascending, without one task per group.
-
-    ``id_col`` must be a uniformly distributed hex text (an MD5 key).  The
-    position is the number of rows ahead of the row, found in three parts:
-    rows with a better value in the group (a per-(group, value) histogram,
-    windowed per group); rows with the same value in an earlier id-prefix
-    bucket (a per-(group, value, prefix) histogram, windowed per (group,
-    value) - at most 16^buckets_hex rows each); and the row's number inside
-    its own (group, value, prefix) cell.  A hot group or a hot value is split
-    over up to 16^buckets_hex cells, so no task holds a third of the table.
+                        out_col: str, descending: bool = True) -> DataFrame:
+    """``id_col`` of every row with its 1-based row number within ``group_col``, ordered
+    by ``value_col`` (NULLs last) and then ``id_col`` ascending.
+
+    Only these three columns are sorted.  A row's number is that within its own
+    range plus the rows of its group in earlier ranges, so no task needs a whole group.
     """
     v = F.col(value_col)
-    order_v = (v.desc_nulls_last() if descending else v.asc_nulls_last())
-    cell = df.withColumn("_pfx", F.substring(F.col(id_col), 1, buckets_hex))
-    hist2 = cell.groupBy(group_col, value_col, "_pfx").agg(F.count(F.lit(1)).alias("_n2"))
-    hist1 = hist2.groupBy(group_col, value_col).agg(F.sum("_n2").alias("_n1"))
-    w1 = Window.partitionBy(group_col).orderBy(order_v).rowsBetween(Window.unboundedPreceding, -1)
-    hist1 = hist1.withColumn("_ahead1", F.coalesce(F.sum("_n1").over(w1), F.lit(0)))
-    w2 = (Window.partitionBy(group_col, value_col).orderBy("_pfx")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    hist2 = hist2.withColumn("_ahead2", F.coalesce(F.sum("_n2").over(w2), F.lit(0)))
-    offsets = null_safe_join(hist2, hist1.select(group_col, value_col, "_ahead1"),
-                             [group_col, value_col])
-    offsets = offsets.select(group_col, value_col, "_pfx",
-                             (F.col("_ahead1") + F.col("_ahead2")).alias("_ahead"))
-    w3 = Window.partitionBy(group_col, value_col, "_pfx").orderBy(F.col(id_col).asc())
-    numbered = cell.withColumn("_rn3", F.row_number().over(w3))
-    out = null_safe_join(numbered, offsets, [group_col, value_col, "_pfx"], "left")
-    return (out.withColumn(out_col, (F.col("_ahead") + F.col("_rn3")).cast("int"))
-            .drop("_pfx", "_rn3", "_ahead"))
+    order = [v.desc_nulls_last() if descending else v.asc_nulls_last(), F.col(id_col).asc()]
+    rows = sort_into_ranges(df.select(group_col, value_col, id_col), F.col(group_col).asc(), *order)
+    sizes = rows.groupBy(group_col, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = add_rows_before(sizes, [group_col], "_size", "_before").drop("_size")
+    numbered = rows.withColumn("_row", F.row_number().over(Window.partitionBy(group_col, "_range").orderBy(*order)))
+    return null_safe_join(numbered, before, [group_col, "_range"]).select(
+        id_col, (F.col("_before") + F.col("_row")).cast("int").alias(out_col))
 
 
 def rolling_by_time(df: DataFrame, group_col: str, ts_col: str, id_col: str, value_col: str,
-                    rows: int, avg_col: str, change_col: str, unit: str = "hour") -> DataFrame:
-    """Per group, in (ts, id) order with NULL times last: the mean of the value
-    over this and the ``rows - 1`` previous rows, and the change from the
-    previous row's value.
-
-    Rows are shuffled by (group, time bucket) rather than by group alone, so a
-    hot group is spread over its buckets.  Each bucket receives the last
-    ``rows - 1`` rows that precede it in its group, taken from the small table
-    of every bucket's tail, and computes its own frames from there.
+                    rows: int, avg_col: str, change_col: str) -> DataFrame:
+    """``id_col`` of every row with two features of its group in (ts, id) order, NULL times last:
+    the mean of the value over this and the ``rows - 1`` previous rows, and the
+    change from the previous row's value.
+
+    Each range of the sort computes its own frames.  The last ``rows - 1`` rows
+    before it in its group are carried over from the small table of all ranges' ends.
     """
     carry = rows - 1
-    bucket = F.date_trunc(unit, F.col(ts_col))
-    base = df.withColumn("_bkt", bucket)
-    order_in = [F.col(ts_col).asc_nulls_last(), F.col(id_col).asc()]
-    # The last `carry` rows of every (group, bucket): bounded by carry x buckets.
-    w_tail = Window.partitionBy(group_col, "_bkt").orderBy(
-        F.col(ts_col).desc_nulls_first(), F.col(id_col).desc())
-    tails = (base.select(group_col, "_bkt", ts_col, id_col, value_col)
-             .withColumn("_r", F.row_number().over(w_tail))
-             .where(F.col("_r") <= carry).drop("_r"))
-    # For the first tail row of each bucket, the `carry` tail rows before it
-    # in the group's order are exactly the rows preceding that bucket.
-    w_grp = Window.partitionBy(group_col).orderBy(F.col("_bkt").asc_nulls_last(), *order_in)
-    w_first = Window.partitionBy(group_col, "_bkt").orderBy(*order_in)
-    prev = F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"),
-                                   F.col(value_col).alias("v"))).over(w_grp.rowsBetween(-carry, -1))
-    carried = (tails.withColumn("_prev", prev)
-               .withColumn("_first", F.row_number().over(w_first))
-               .where(F.col("_first") == 1)
-               .select(group_col, "_bkt", F.explode("_prev").alias("p"))
-               .select(group_col, "_bkt", F.col("p.t").alias(ts_col), F.col("p.i").alias(id_col),
-                       F.col("p.v").alias(value_col), F.lit(True).alias("_carried")))
-    own = base.withColumn("_carried", F.lit(False))
-    frame_src = own.select(group_col, "_bkt", ts_col, id_col, value_col, "_carried").unionByName(carried)
-    w = Window.partitionBy(group_col, "_bkt").orderBy(*order_in)
-    feats = (frame_src
-             .withColumn(avg_col, F.avg(value_col).over(w.rowsBetween(-carry, 0)))
-             .withColumn(change_col, F.col(value_col) - F.lag(value_col, 1).over(w))
-             .where(~F.col("_carried"))
-             .select(group_col, "_bkt", id_col, avg_col, change_col))
-    return null_safe_join(base, feats, [group_col, "_bkt", id_col], "left").drop("_bkt")
+    order = [F.col(ts_col).asc_nulls_last(), F.col(id_col).asc()]
+    own = sort_into_ranges(df.select(group_col, ts_col, id_col, value_col), F.col(group_col).asc(), *order)
+    last = Window.partitionBy(group_col, "_range").orderBy(F.col(ts_col).desc_nulls_first(), F.col(id_col).desc())
+    ends = own.withColumn("_n", F.row_number().over(last)).where(F.col("_n") <= carry)
+    # In front of a range's first end row stand the ends of earlier ranges: the rows just before the range.
+    in_group = Window.partitionBy(group_col).orderBy("_range", *order)
+    row = F.struct(F.col(ts_col).alias("t"), F.col(id_col).alias("i"), F.col(value_col).alias("v"))
+    first = F.row_number().over(Window.partitionBy(group_col, "_range").orderBy(*order))
+    carried = (ends.withColumn("_previous", F.collect_list(row).over(in_group.rowsBetween(-carry, -1)))
+               .withColumn("_first", first).where(F.col("_first") == 1)
+               .select(group_col, "_range", F.explode("_previous").alias("p"))
+               .select(group_col, F.col("p.t").alias(ts_col), F.col("p.i").alias(id_col),
+                       F.col("p.v").alias(value_col), "_range", F.lit(True).alias("_carried")))
+    w = Window.partitionBy(group_col, "_range").orderBy(*order)
+    return (own.withColumn("_carried", F.lit(False)).unionByName(carried)
+            .withColumn(avg_col, F.avg(value_col).over(w.rowsBetween(-carry, 0)))
+            .withColumn(change_col, F.col(value_col) - F.lag(value_col, 1).over(w))
+            .where(~F.col("_carried")).select(id_col, avg_col, change_col))
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str], out: str = "quantiles") -> DataFrame:
+    """Per group of ``keys``: ``row_count``, the rows whose value is not NULL, and ``out``, an array
+    of its exact quantiles, interpolated linearly at position q x (row_count - 1).
+
+    Rows are first counted per value, so a repeated value costs one row.  The
+    counts are sorted into ranges, and only ranges that hold a wanted position
+    are summed value by value.  A group without values has no row.
+    """
+    x = F.col(value).cast("double")
+    counts = df.where(x.isNotNull()).groupBy(*keys, x.alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sort_into_ranges(counts, *[F.col(k).asc() for k in keys], F.col("_x").asc())
+    ranges = add_rows_before(counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size")), keys, "_size", "_before")
+    ranges = ranges.withColumn("row_count", F.sum("_size").over(Window.partitionBy(*keys)))
+    places = [F.lit(q) * (F.col("row_count") - 1) for q in qs]
+    ranks = [(F.floor(p), F.ceil(p)) for p in places]
+    wanted = F.array(*[r for pair in ranks for r in pair])
+    needed = ranges.where(F.exists(wanted, lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_size"))))
+    rows = null_safe_join(counts, needed.drop("_size"), [*keys, "_range"]).select(*counts.columns, "_before", "row_count")
+    up_to = Window.partitionBy(*keys, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_end", F.col("_before") + F.sum("_n").over(up_to))
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_x")))
+
+    found = rows.groupBy(*keys, "row_count").agg(*[at(r).alias(f"_{side}{i}") for i, pair in enumerate(ranks) for side, r in zip("lh", pair)])
+    values = [F.when(F.col(f"_l{i}") == F.col(f"_h{i}"), F.col(f"_l{i}")).otherwise(
+        (high - place) * F.col(f"_l{i}") + (place - low) * F.col(f"_h{i}")) for i, (place, (low, high)) in enumerate(zip(places, ranks))]
+    return found.select(*keys, "row_count", F.array(*values).alias(out))
 
 
 def count_smaller(df: DataFrame, value: str, out: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.columns import round_half_away, sentiment_category, surrogate_key
-from mentionlens.operators.common import attach_scalars, keep_first, positions_in_groups, rolling_by_time
+from mentionlens.operators.common import attach_scalars, positions_in_groups, rolling_by_time
+from mentionlens.session import store_columns
 
 UNIFIED_BASE_COLUMNS = [
     "sentiment_event_id", "brand_key", "source_key", "content_id", "creator", "brand",
@@ -108,29 +109,29 @@ def scale_engagement(df: DataFrame) -> DataFrame:
 
 
 def rank_within_brand(df: DataFrame) -> DataFrame:
-    """post_rank_by_brand: position by engagement descending (NULL last), then event id."""
-    return positions_in_groups(df, "brand", "engagement_count", "sentiment_event_id",
-                               "post_rank_by_brand", descending=True)
+    """Per event id, post_rank_by_brand: position by engagement descending (NULL last), then event id."""
+    return positions_in_groups(df, "brand", "engagement_count", "sentiment_event_id", "post_rank_by_brand")
 
 
-def moving_sentiment(df: DataFrame, rows: int = 7, unit: str = "hour") -> DataFrame:
-    """moving_avg_sentiment_7d over this and the 6 previous rows per brand in
-    time order, and sentiment_change from the previous row."""
+def moving_sentiment(df: DataFrame, rows: int = 7) -> DataFrame:
+    """Per event id, moving_avg_sentiment_7d over this and the 6 previous rows of the
+    brand in time order, and sentiment_change from the previous row."""
     return rolling_by_time(df, "brand", "published_at", "sentiment_event_id", "sentiment_score",
-                           rows, "moving_avg_sentiment_7d", "sentiment_change", unit=unit)
+                           rows, "moving_avg_sentiment_7d", "sentiment_change")
 
 
 def build_unified_content(posts: DataFrame, articles: DataFrame) -> DataFrame:
     """Unified content with per-row window features, then the score filter.
 
     The features see every row, so a row later dropped for its score still
-    affects its neighbours.
+    affects its neighbours.  The keyed content is stored once; each feature
+    reads only its own columns of it, and whole rows are shuffled only to join
+    the features by event id.
     """
-    base = unified_base(posts, articles)
-    base = scale_engagement(base)
-    base = rank_within_brand(base)
-    base = moving_sentiment(base)
-    return base.where(valid_score()).select(*UNIFIED_BASE_COLUMNS, *FEATURE_COLUMNS)
+    base = store_columns(unified_base(posts, articles), "unified_content")
+    features = rank_within_brand(base).join(moving_sentiment(base), "sentiment_event_id")
+    out = scale_engagement(base).where(valid_score()).join(features, "sentiment_event_id")
+    return out.select(*UNIFIED_BASE_COLUMNS, *FEATURE_COLUMNS)
 
 
 def fact_quality_flag() -> "F.Column":
@@ -141,14 +142,13 @@ def fact_quality_flag() -> "F.Column":
 
 
 def build_event_fact(unified: DataFrame) -> DataFrame:
-    """Event fact from unified rows (window features not needed).
+    """Event fact from unified rows (window features not needed): the VALID
+    ones, with calendar parts (Sunday = 0).
 
-    Rows with an invalid score are dropped, each event id keeps its latest
-    ingestion, and only a VALID winner is kept.  Calendar parts are added
-    with Sunday = 0.
+    ``assign_event_keys`` gives each row an id of its own, so nothing is left
+    to deduplicate and full rows aren't shuffled again.
     """
     df = unified.where(valid_score()).withColumn("quality_flag", fact_quality_flag())
-    df = keep_first(df, ["sentiment_event_id"], [F.col("ingested_at").desc(), F.col("row_num").asc()])
     df = df.where(F.col("quality_flag") == "VALID")
     ts = F.col("published_at")
     return df.select(

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mentionlens.functions.columns import DEC, count_if, round_half_away
+from mentionlens.operators.common import exact_quantiles
 
 RECENT_DATE_COLUMNS = ["order_date", "ORDERDATE", "created_at", "date_added", "timestamp"]
 
@@ -59,102 +60,46 @@ def inspect_tables(tables: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     return out
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 1_000_000,
-                    margin: float = 3.0) -> list:
-    """Exact continuous quantiles (linear interpolation at q x (n - 1))
-    without holding every distinct value in one buffer.
-
-    A mergeable sketch gives, for each q, two values whose ranks bracket the
-    target rank; the rows below each bracket are counted and only the rows
-    inside it (about 2 x margin / accuracy of the table) are ranked.  If a
-    bracket misses its rank, Spark's exact percentile is used for that column.
-    """
-    x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    eps = margin / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, eps)})
-    head = x.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", probes, accuracy).alias("p")).first()
-    n = head["n"]
-    if not n:
-        return [None for _ in qs]
-    edge = dict(zip(probes, head["p"]))
-    brackets = [(edge[min(1.0, max(0.0, q - eps))], edge[min(1.0, max(0.0, q + eps))]) for q in qs]
-    below = x.agg(*[count_if(F.col("x") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)]).first()
-    wanted = []
-    for i, q in enumerate(qs):
-        pos = q * (n - 1)
-        r0 = int(pos)
-        wanted.append((i, r0 - below[f"b{i}"] + 1, pos - r0))
-    parts = None
-    for i, (lo, hi) in enumerate(brackets):
-        part = x.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))).select(F.lit(i).alias("q"), "x")
-        parts = part if parts is None else parts.unionByName(part)
-    ranked = parts.withColumn("r", F.row_number().over(Window.partitionBy("q").orderBy("x")))
-    keys = F.lit(False)
-    for i, r, _ in wanted:
-        keys = keys | ((F.col("q") == i) & F.col("r").isin(r, r + 1))
-    picked = {(row["q"], row["r"]): row["x"] for row in ranked.where(keys).collect()}  # two values per q
-    out = []
-    for i, r, frac in wanted:
-        v0 = picked.get((i, r))
-        v1 = picked.get((i, r + 1), v0) if frac > 0 else v0
-        if v0 is None or v1 is None:
-            return [v for v in x.agg(F.percentile("x", qs)).first()[0]]
-        out.append(v0 + (v1 - v0) * frac)
-    return out
-
-
-def profile_columns(df: DataFrame, exact_distinct_limit: int = 1_000_000) -> DataFrame:
+def profile_columns(df: DataFrame) -> DataFrame:
     """Per column in schema order: NULL and non-NULL counts; for numbers the
     mean, sample stddev, min, exact interpolated quartiles and max; for dates
     and timestamps the range.
 
-    One aggregation covers every column.  Quartiles of columns with few
-    distinct values come from Spark's exact percentile in that pass; a column
-    with more than ``exact_distinct_limit`` distinct values gets them from
-    ``exact_quantiles`` instead, so no buffer holds all of its values.
+    One aggregation covers all columns but for the quartiles, which come from
+    one count of all columns' values.
     """
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
-    wide = set()
-    if numeric:
-        est = df.agg(*[F.approx_count_distinct(c).alias(c) for c in numeric]).first()
-        wide = {c for c in numeric if est[c] > exact_distinct_limit}
+    fields = df.schema.fields
+    numeric = [i for i, f in enumerate(fields) if isinstance(f.dataType, _NUMERIC)]
     aggs = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs += [count_if(c.isNull()).alias(f"n{i}"), F.count(c).alias(f"v{i}")]
-        if isinstance(f.dataType, _NUMERIC):
+        if i in numeric:
             d = c.cast("double")
             aggs += [F.try_divide(F.sum(c.cast(DEC)).cast("double"), F.count(c).cast("double")).alias(f"mean{i}"),
                      F.stddev_samp(d).alias(f"sd{i}"), F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}")]
-            if f.name in wide:
-                qv = exact_quantiles(df, f.name, [0.25, 0.5, 0.75])
-                aggs.append(F.array(*[F.lit(v).cast("double") for v in qv]).alias(f"q{i}"))
-            else:
-                aggs.append(F.percentile(d, [0.25, 0.5, 0.75]).alias(f"q{i}"))
         if isinstance(f.dataType, _TIME):
             t = c.cast("timestamp_ntz")
             aggs += [F.min(t).alias(f"t0{i}"), F.max(t).alias(f"t1{i}")]
-    one = df.agg(*aggs)
+    none_d, none_t = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
     rows = []
-    none_d = F.lit(None).cast("double")
-    none_t = F.lit(None).cast("timestamp_ntz")
-    for i, f in enumerate(df.schema.fields):
-        num = isinstance(f.dataType, _NUMERIC)
-        tim = isinstance(f.dataType, _TIME)
+    for i, f in enumerate(fields):
+        num, tim = i in numeric, isinstance(f.dataType, _TIME)
         rows.append(F.struct(
             F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("null_count"), F.col(f"v{i}").cast("bigint").alias("non_null_count"),
-            (F.col(f"mean{i}") if num else none_d).alias("mean"),
-            (F.col(f"sd{i}") if num else none_d).alias("stddev"),
-            (F.col(f"min{i}") if num else none_d).alias("min"),
-            (F.col(f"q{i}")[0] if num else none_d).alias("p25"),
-            (F.col(f"q{i}")[1] if num else none_d).alias("p50"),
-            (F.col(f"q{i}")[2] if num else none_d).alias("p75"),
-            (F.col(f"max{i}") if num else none_d).alias("max"),
-            (F.col(f"t0{i}") if tim else none_t).alias("min_time"),
-            (F.col(f"t1{i}") if tim else none_t).alias("max_time"),
-        ))
-    return one.select(F.inline(F.array(*rows))).orderBy("pos").drop("pos")
+            *[(F.col(f"{part}{i}") if num else none_d).alias(name)
+              for part, name in (("mean", "mean"), ("sd", "stddev"), ("min", "min"), ("max", "max"))],
+            *[(F.col(f"{part}{i}") if tim else none_t).alias(name) for part, name in (("t0", "min_time"), ("t1", "max_time"))]))
+    out = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if numeric:
+        values = [F.struct(F.lit(i).alias("pos"), F.col(fields[i].name).cast("double").alias("x")) for i in numeric]
+        quartiles = exact_quantiles(df.select(F.inline(F.array(*values))), "x", [0.25, 0.5, 0.75], ["pos"], "q")
+        out = out.join(F.broadcast(quartiles), "pos", "left")  # one row for each numeric column
+    else:
+        out = out.withColumn("q", F.lit(None).cast("array<double>"))
+    return out.orderBy("pos").select("column_name", "null_count", "non_null_count", "mean", "stddev", "min", F.col("q")[0].alias("p25"),
+                                     F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max", "min_time", "max_time")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], k: int | None = None) -> DataFrame:

@@ -66,3 +66,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_columns(df: DataFrame, job: str) -> DataFrame:
+    """The rows from a Parquet table in the shared folder: like a checkpoint, but later steps read only the columns they use."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,14 @@ from mentionlens.operators.common import positions_in_groups, rolling_by_time
 from mentionlens.plans.sentiment import unified_base
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(spark):
+    """Keep the small ranges that adaptive execution would otherwise merge into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _rows(spark):
     # Small hand-made rows with ties, NULL values, NULL times and one hot group.
     data = []
@@ -22,7 +31,7 @@ def _rows(spark):
 
 
 def _assert_positions(df, group, value, ident):
-    got = positions_in_groups(df, group, value, ident, "pos", descending=True, buckets_hex=1)
+    got = positions_in_groups(df, group, value, ident, "pos", descending=True)
     w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last(), F.col(ident).asc())
     want = df.withColumn("pos", F.row_number().over(w))
     a = sorted((r[ident], r["pos"]) for r in got.select(ident, "pos").collect())
@@ -31,7 +40,7 @@ def _assert_positions(df, group, value, ident):
 
 
 def _assert_rolling(df, group, ts, ident, value):
-    got = rolling_by_time(df, group, ts, ident, value, 7, "avg7", "chg", unit="hour")
+    got = rolling_by_time(df, group, ts, ident, value, 7, "avg7", "chg")
     w = Window.partitionBy(group).orderBy(F.col(ts).asc_nulls_last(), F.col(ident).asc())
     want = (df.withColumn("avg7", F.avg(value).over(w.rowsBetween(-6, 0)))
             .withColumn("chg", F.col(value) - F.lag(value, 1).over(w)))
