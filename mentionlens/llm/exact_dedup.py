@@ -13,6 +13,9 @@ PREFIX_LENGTH = 256
 #: Bits of the filter that marks groups with more than one text; 128 KB in all.
 FILTER_BITS = 1 << 20
 
+#: A text is hot if it makes up more than one row in so many; there are fewer such texts than that.
+HOT = 1000
+
 
 def normalised(text: str) -> Column:
     """The text with each run of white space as one space; null is empty."""
@@ -69,10 +72,12 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hashed = cut_lineage(hashed)
     groups = hashed.filter("shared").groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
     single = hashed.filter("not shared").select("id", "hash", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    grouped = (
-        hashed.filter("shared")
-        .join(groups, "hash", "left")
-        .select("id", "hash", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    # The rows of hot texts meet their group where they are; only the others are shuffled by text.
+    hot = F.broadcast(groups.filter(F.col("group_size") > hashed.count() // HOT))
+    looked_up = hashed.filter("shared").join(hot, "hash", "left").select("id", "hash", "keep_id", "group_size")
+    others = looked_up.filter("group_size is null").select("id", "hash").join(groups, "hash", "left")
+    grouped = looked_up.filter("group_size is not null").unionByName(
+        others.select("id", "hash", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
     return single.unionByName(grouped).select(
         F.col("id").alias(key), "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col("id")).alias("kept"), F.lower(F.hex("hash")).alias("text_sha256")

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -66,11 +67,15 @@ def test_pipeline_decodes_its_tokens(spark, odd, monkeypatch):
     assert {r.round_trip for r in corpus_pipeline.tokenise(spark, odd, "").collect()} == {False}
 
 
-def test_exact_copies(odd, empty):
+@pytest.mark.parametrize("hot", [exact_dedup.HOT, 5])
+def test_exact_copies(odd, empty, monkeypatch, hot):
+    monkeypatch.setattr(exact_dedup, "HOT", hot)  # every group is hot, or none
     texts = {r.doc_id: re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "") for r in odd.collect()}
     for r in exact_dedup.find_exact_copies(odd).collect():
         same = [i for i, t in texts.items() if t == texts[r.doc_id]]
         assert (r.keep_id, r.group_size, r.kept) == (min(same), len(same), r.doc_id == min(same))
+    for r in exact_dedup.find_exact_copies(odd, hash_all=True).collect():
+        assert r.text_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
     assert exact_dedup.find_exact_copies(empty).count() == 0
 
 
@@ -176,10 +181,23 @@ def test_quality_counts_equal_brute_force(odd, empty):
         windows = Counter(zip(words, words[1:], words[2:]))
         covered = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        lines = [line for line in (r.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", r.text or "")), len(lines) - len(set(lines)))
         assert not r.kept  # all are too short or repeat themselves
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_quality_keeps_running_text_only(spark):
+    rnd, names = random.Random(5), {"aa": made_up_words(1, 400, "abcdefgh"), "bb": made_up_words(2, 400, "жшщюяабв")}
+    rows = [(i, " ".join(rnd.choices(names[lang], k=150)) + ".", lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    odd_ones = [(1000, " ".join(f"#{k}*{k * 7}|$%" for k in range(150)), None), (1001, "line one | two\n" * 3 + "\n \n" + rows[0][1], None), (1002, " ".join(rows[0][1].split()[:49]), None)]
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows + odd_ones, "doc_id long, text string, lang string")).collect()}
+    assert all(judged[i].kept for i, _, _ in rows)
+    assert not judged[1000].kept and not judged[1000].base_failed  # rejected by its characters alone
+    assert (judged[1001].n_symbols, judged[1001].n_dup_lines) == (3, 2)
+    assert judged[1002].base_failed and not judged[1002].kept
+
+
 def test_languages_of_mixed_text(spark, odd):
     letters = {"aa": "abcde", "bb": "vwxyz", "cc": "жшщюя"}
     rows = [(k, " ".join(made_up_words(k, 80, letters[lang])), lang) for k, lang in enumerate([*letters] * 10)]
