@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.columns import DEC, exact_mean, round_half_away
 from mentionlens.operators.common import attach_scalars, count_smaller
+from mentionlens.session import cut_lineage
 
 # Raw export column -> bronze column, in the export's order.
 BRONZE_NAMES = [
@@ -147,3 +149,49 @@ def promotion_effect(daily: DataFrame) -> DataFrame:
     uplift = F.expr("try_divide((avg_promo_sales - avg_regular_sales) * 100, avg_regular_sales)")
     return found.select(
         "sku_id", "region", "promo_orders", "regular_orders", "avg_promo_sales", "avg_regular_sales", uplift.alias("uplift_pct"), "avg_discount", "stock_left")
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """How many of each month's new customers bought in each later month, and for how much.
+
+    Sales without a date and returns are no purchases.  Every cohort has a row
+    for each month up to the latest purchase of all, months without activity included.
+    """
+    month = F.trunc("sale_date", "month").alias("month")
+    bought = sales.where("sale_date IS NOT NULL AND quantity > 0").groupBy("customer_id", month).agg(F.sum(F.col("total_amount").cast(DEC)).alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")  # a row per month, not per sale
+    active = bought.select("*", first).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount"))
+    cohorts = active.where("month = cohort_month").select("cohort_month", F.col("active").alias("customers"))
+    months = attach_scalars(cohorts, active.agg(F.max("month").alias("latest")))
+    months = months.select("cohort_month", "customers", F.explode(F.expr("sequence(cohort_month, latest, interval 1 month)")).alias("month"))
+    active_customers = F.coalesce("active", F.lit(0)).cast("bigint")
+    return months.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"), "customers",
+        active_customers.alias("active_customers"), (active_customers / F.col("customers")).alias("retention"),
+        F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("revenue"))
+
+
+def product_recommendations(lines: DataFrame, least_orders: int = 5, least_percent: int = 1) -> DataFrame:
+    """Products that orders combine with the rest of a basket, with the strength of each link.
+
+    Every set of products that at least ``least_orders`` orders and
+    ``least_percent`` percent of all orders contain gives one row per product in
+    it.  ``confidence`` is the share of orders with the basket that also have the
+    product, ``lift`` how much that exceeds the product's share of all orders.
+    """
+    baskets = lines.groupBy("ORDERNUMBER").agg(F.collect_set("PRODUCTCODE").alias("items"))
+    total = baskets.count()
+    least = max(least_orders, -(-total * least_percent // 100))
+    # Half an order less, so that rounding can't raise the number of orders that the share stands for.
+    share = min(1.0, (least - 0.5) / max(total, 1))
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= least)
+    sets = cut_lineage(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")))
+    links = sets.where(F.size("items") > 1).select("items", "orders", F.explode("items").alias("product_code"))
+    links = links.select(F.array_remove("items", F.col("product_code")).alias("basket"), "product_code", "orders")
+    # Every part of a frequent set is frequent, so both counts are there.
+    with_basket = sets.select(F.col("items").alias("basket"), F.col("orders").alias("basket_orders"))
+    with_product = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("product_code"), F.col("orders").alias("product_orders"))
+    confidence = F.col("orders") / F.col("basket_orders")
+    return links.join(with_basket, "basket").join(with_product, "product_code").select(
+        F.array_join("basket", "|").alias("basket"), "product_code", "orders", confidence.alias("confidence"),
+        (confidence / (F.col("product_orders") / F.lit(total))).alias("lift"))

@@ -131,6 +131,7 @@ STATEMENTS = {
     "restate_sales": "latest_sales",
     "revenue_restatements": "revenue_restatements",
     "customer_segments": "customer_segments",
+    "customer_retention": "customer_retention",
     "promotion_effect": "promotion_effect",
     "label_upcoming_periods": "upcoming_periods",
     "check_feed_freshness": "feed_freshness",

@@ -212,6 +212,18 @@ def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, table)
 
 
+def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers keep buying, late and corrected sales included."""
+    prepare(spark)
+    return sa.customer_retention(sa.latest_sales(read_table(spark, data_dir, "sales_feed")))
+
+
+def run_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer next to a basket, from the products that orders combine."""
+    prepare(spark)
+    return sa.product_recommendations(read_table(spark, data_dir, "order_lines"))
+
+
 def run_promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How promotions change the sales of each SKU in each region."""
     prepare(spark)
