@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm.text import Pieces, byte_slices, cut, slices, text_bytes, widened
+from mentionlens.llm.text import Pieces, byte_slices, cut, frees_memory, slices, text_bytes, widened
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
@@ -272,6 +272,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     docs = docs.drop("tokens")
     schema = widened(docs, "tokens array<int>")
 
+    @frees_memory
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = load_model(model_file), {}
         for batch in byte_slices(batches, text):
@@ -312,6 +313,7 @@ def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens", into: st
     encoded = encoded.drop(into)
     schema = widened(encoded, f"{into} string")
 
+    @frees_memory
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(load_model(model_file).bytes, pa.large_binary())
         def running(batch: pa.RecordBatch) -> np.ndarray:

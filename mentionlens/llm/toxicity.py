@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm.text import byte_slices, split_words, widened
+from mentionlens.llm.text import byte_slices, frees_memory, split_words, widened
 from mentionlens.session import cut_lineage
 
 #: The lexicon is mined from about so many labelled documents at most.
@@ -85,6 +85,7 @@ def cast_votes(docs: DataFrame, lexicon: list[str]) -> DataFrame:
     places = {term: k for k, term in enumerate(lexicon)}
     bits = np.array([1 << voter_of(k, term) for term, k in places.items()], np.int64)
 
+    @frees_memory
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
             words, rows = split_words(batch.column("text")), batch.num_rows
