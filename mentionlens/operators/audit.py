audit_event_fact: read the event fact once for all row checks

Symptom: The audit of the event fact and the daily mart read the cached fact once for nearly every declared check, and aggregated the daily mart anew for each of its checks and again for its failing rows.
Evidence: Each check selected its own column of the shared counts, so Spark pruned each copy differently and could not reuse any of them. Eleven branches started on an empty cache, and each began to compute the fact's rows. On 424,000 landed rows the plans held 38 scans of cached tables and 129 exchanges.
Fix: The row of counts is turned into one row per check, and the daily mart is cached before the checks start, which also fills the fact's cache once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 745 -> 749 s, shuffle 2.19 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 28.56 -> 6.10 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1875 -> 1712 s, shuffle 11.67 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 170.43 -> 36.45 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 635 -> 669 s, shuffle 2.30 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 29.63 -> 6.36 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -81,17 +81,15 @@ def audit_table(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
     row_checks = [c for c in checks if c.kind in ("not_null", "between", "expression_is_true")]
     value_checks = [c for c in checks if c.kind == "accepted_values"]
     parts = []
-    aggs = [count_if(c.violation()).alias(f"_f{i}") for i, c in enumerate(row_checks)]
-    aggs += [F.count_distinct(F.when(c.violation(), F.col(c.columns[0]))).alias(f"_v{i}")
-             for i, c in enumerate(value_checks)]
-    if aggs:
-        fused = df.agg(*aggs)
-        for i, c in enumerate(row_checks):
-            parts.append(fused.select(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
-                                      F.col(f"_f{i}").cast("bigint").alias("failures")))
-        for i, c in enumerate(value_checks):
-            parts.append(fused.select(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
-                                      F.col(f"_v{i}").cast("bigint").alias("failures")))
+    fused_checks = row_checks + value_checks
+    if fused_checks:
+        counts = [count_if(c.violation()) for c in row_checks]
+        counts += [F.count_distinct(F.when(c.violation(), F.col(c.columns[0]))) for c in value_checks]
+        fused = df.agg(*[n.alias(f"_n{i}") for i, n in enumerate(counts)])
+        # One row per check from the one row of counts.  A select per check would scan the table once for each.
+        cells = [cell for i, c in enumerate(fused_checks)
+                 for cell in (F.lit(c.check_name), F.lit(c.column_name), F.col(f"_n{i}"))]
+        parts.append(fused.select(F.stack(F.lit(len(fused_checks)), *cells).alias("check_name", "column_name", "failures")))
     for c in checks:
         if c.kind in ("unique", "compound_unique"):
             count, _ = _grouped_failures(df, c)

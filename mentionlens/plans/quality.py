@@ -15,7 +15,7 @@ from mentionlens.operators import marts as mt
 from mentionlens.operators import profiling as pf
 from mentionlens.operators.audit import Check, audit_table, store_failures
 from mentionlens.plans.sentiment import AS_OF, event_fact, raw_posts
-from mentionlens.session import prepare, run_dir
+from mentionlens.session import cache_now, prepare, run_dir
 from mentionlens.sources.tables import read_table
 
 log = logging.getLogger("mentionlens.quality")
@@ -95,7 +95,7 @@ def run_audit_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's and daily mart's declared checks; failing rows are stored."""
     prepare(spark)
     fact = event_fact(spark, data_dir).cache()
-    daily = mt.daily_sentiment_mart(fact)
+    daily = cache_now(mt.daily_sentiment_mart(fact))  # this fills the fact's cache, too
     return audit_fact_and_daily(fact, daily, run_dir(spark, "audit"))
 
 

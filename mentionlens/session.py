@@ -68,6 +68,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cache_now(df: DataFrame) -> DataFrame:
+    """Cache the rows and fill the cache at once.
+
+    The branches of a query start together.  If a cached table that they share is
+    still empty then, each branch computes its rows again on other executors.
+    """
+    df = df.cache()
+    df.count()
+    return df
+
+
 def store_columns(df: DataFrame, job: str) -> DataFrame:
     """The rows from a Parquet table in the shared folder: like a checkpoint, but later steps read only the columns they use."""
     path = run_dir(df.sparkSession, job)
