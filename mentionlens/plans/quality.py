weekly_quality_report: build the event fact once, before the marts read it

Symptom: The weekly quality report computed part of the event fact more than once.
Evidence: The fact was cached but still empty when the report started, and five branches (the fact's own figures, daily mart, two for the competitive mart, topics) began to fill it together. Executors don't wait for each other there, so some sorted the same rows again: 190 MB of shuffle were read, but only 175 MB written.
Fix: The fact's cache is filled before the marts are built on it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 553 -> 616 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 8.87 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1941 -> 1527 s, shuffle 10.51 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 68.78 -> 53.11 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 742 -> 516 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 11.84 -> 9.26 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -102,7 +102,7 @@ def run_audit_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_weekly_quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One-row summary of the warehouse after a refresh, also logged."""
     prepare(spark)
-    fact = event_fact(spark, data_dir, as_of).cache()
+    fact = cache_now(event_fact(spark, data_dir, as_of))
     daily = mt.daily_sentiment_mart(fact)
     competitive = mt.competitive_analysis(fact, as_of)
     topics = mt.trending_topics(mt.topic_metrics(mt.tag_topics(fact, as_of), as_of))
