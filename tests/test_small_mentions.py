@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from mentionlens.operators import profiling
-from mentionlens.plans import quality
+from mentionlens.plans import quality, sentiment
 
 POSTS = """post_id string, author string, brand string, parent_company string, brand_category string, title string, body string,
     upvotes bigint, comments_count bigint, created_at timestamp_ntz, sentiment_score double, source string, subreddit string,
@@ -50,3 +50,23 @@ def test_quality_report_reads_a_filled_cache(spark, landed, monkeypatch):
     assert filled == [True]
     assert row.asDict() == {"fact_rows": 5, "daily_rows": 4, "competitive_rows": 4, "topic_rows": 0, "distinct_brands": 3, "newest_event": DAY,
                             "avg_sentiment": 0.18, "positive_events": 3, "negative_events": 1}
+
+
+def test_every_event_keeps_its_row_and_finds_its_brand(spark, landed):
+    found = sentiment.run_enrich_events(spark, landed).collect()
+    day, bolt = DAY.date(), ("BOLT INC", None)
+    assert len({r.sentiment_event_id for r in found}) == 5
+    assert sorted((tuple(r)[1:] for r in found), key=str) == sorted([
+        ("ACME", 1, "reddit", "Social Media", "ZETA", "DRINKS", day, 0.8), ("SOLO", 1, "reddit", "Social Media", None, "DRINKS", None, -0.9),
+        ("BOLT", 2, "news", "News Media", *bolt, day, 0.5), ("BOLT", 2, "news", "News Media", *bolt, day, 0.5),
+        (None, 2, "news", "News Media", None, None, day, 0.0)], key=str)
+
+
+def test_events_are_not_moved_to_join_a_small_brand_dimension(spark, landed):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        plan = sentiment.run_enrich_events(spark, landed)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2
