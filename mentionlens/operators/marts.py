weekly_quality_report: prepare an event's text once for all topic keywords

Symptom: Tagging topics, the slowest part of the weekly quality report after the event fact, spent much of its time on preparing text.
Evidence: The plan joined and lower-cased headline and body anew for each of the 33 keywords, because Spark doesn't share such work inside the expression that makes one row per topic.
Fix: The prepared text is a column of its own before the keywords are searched. All queries that tag topics gain from this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 553 -> 616 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 8.87 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1941 -> 1527 s, shuffle 10.51 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 68.78 -> 53.11 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 742 -> 516 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 11.84 -> 9.26 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -278,10 +278,12 @@ def tag_topics(fact: DataFrame, as_of: datetime, days: int = 30, topics=DEFAULT_
     """One row per recent event and matching topic, in one scan (no union per topic)."""
     d = _day(as_of)
     text = F.lower(F.concat(F.col("headline"), F.lit(" "), F.coalesce(F.col("body_text"), F.lit(""))))
+    kept = ["sentiment_event_id", "brand", "parent_company", "source", "published_at",
+            "sentiment_score", "sentiment_category", "engagement_count"]
     df = fact.where(F.col("published_at") >= F.lit(d - timedelta(days=days)))
-    df = df.select("sentiment_event_id", "brand", "parent_company", "source", "published_at",
-                   "sentiment_score", "sentiment_category", "engagement_count",
-                   F.explode(topic_tag_array(text, topics)).alias("topic"))
+    # The text is a column of its own, or Spark would build it anew for every keyword.
+    df = df.select(*kept, text.alias("_text"))
+    df = df.select(*kept, F.explode(topic_tag_array(F.col("_text"), topics)).alias("topic"))
     return df.select("sentiment_event_id", "brand", "parent_company", "topic", "source",
                      "published_at", "sentiment_score", "sentiment_category", "engagement_count")
 
